@@ -61,3 +61,26 @@ def distributed_row_number(df: DataFrame, group: Sequence[str], order: Sequence[
     joined = ranged.join(F.broadcast(stats.select("__pid", *group, "__first", "__before")), ["__pid", *group])
     return joined.withColumn(out, (F.col("__i") - F.col("__first") + F.col("__before") + 1).cast("bigint")).drop(
         "__pid", "__i", "__first", "__before")
+
+
+def distributed_running_sum(df: DataFrame, order: Sequence[Column], value: str, position: str, running: str,
+                            num_partitions: int | None = None) -> DataFrame:
+    """Global 1-based position and running sum of ``value`` in a total order, without one-task windows.
+
+    Rows are range-partitioned on the order; each partition computes local
+    positions and prefix sums (its own window), and a per-partition totals
+    table (one row per partition, broadcast) supplies the offsets.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn("__pid", F.spark_partition_id())
+    w = Window.partitionBy("__pid").orderBy(*order)
+    local = ranged.withColumn("__rn", F.row_number().over(w)) \
+        .withColumn("__cs", F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    totals = local.groupBy("__pid").agg(F.count(F.lit(1)).alias("__c"), F.sum(value).alias("__t"))
+    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select("__pid", F.coalesce(F.sum("__c").over(before), F.lit(0)).alias("__oc"),
+                           F.coalesce(F.sum("__t").over(before), F.lit(0)).alias("__ot"))
+    joined = local.join(F.broadcast(totals), "__pid")
+    return joined.withColumn(position, (F.col("__rn") + F.col("__oc")).cast("bigint")) \
+        .withColumn(running, F.col("__cs") + F.col("__ot")).drop("__pid", "__rn", "__cs", "__oc", "__ot")
