@@ -116,23 +116,29 @@ class TaxiTransform:
 
 
 def fit_taxi_transform(trips: DataFrame) -> TaxiTransform:
-    """Fit scaling bounds and the weekday vocabulary on train rows, in one pass plus a 7-row count.
+    """Fit scaling bounds, the weekday vocabulary and the reject count in one aggregation pass.
 
-    Only aggregates reach the driver: 12 numbers, 7 weekday counts and the reject count.
+    Only 12 bounds, 7 weekday counts and one reject count reach the driver.
     """
-    feats = raw_features(trips)
-    train = feats.filter(F.col("split") == "train")
-    aggs = []
+    ok = all_hold(trip_rules())
+    rows = trips.select(ok.alias("__ok"), split_of_bucket(pickup_bucket(4)).alias("split"),
+                        day_name(F.col("pickup_datetime"), TRAINING_DAY_NAMES).alias("dayofweek"),
+                        F.col("pickup_longitude").alias("pickuplon"), F.col("pickup_latitude").alias("pickuplat"),
+                        F.col("dropoff_longitude").alias("dropofflon"), F.col("dropoff_latitude").alias("dropofflat"),
+                        (F.col("pickup_latitude") - F.col("dropoff_latitude")).alias("latdiff"),
+                        (F.col("pickup_longitude") - F.col("dropoff_longitude")).alias("londiff"))
+    train = F.col("__ok") & (F.col("split") == "train")
+    aggs = [F.count_if(~F.col("__ok")).alias("rejected")]
     for c in SCALED_COLUMNS:
-        aggs += [F.min(c).alias(f"min_{c}"), F.max(c).alias(f"max_{c}")]
-    row = train.agg(*aggs).first()
-    days = train.groupBy("dayofweek").count().orderBy(F.desc("count"), F.asc("dayofweek")).collect()
-    rejected = trips.agg(F.count_if(~all_hold(trip_rules())).alias("r")).first()["r"]
+        aggs += [F.min(F.when(train, F.col(c))).alias(f"min_{c}"), F.max(F.when(train, F.col(c))).alias(f"max_{c}")]
+    aggs += [F.count_if(train & (F.col("dayofweek") == d)).alias(f"day_{d}") for d in TRAINING_DAY_NAMES]
+    row = rows.agg(*aggs).first()
+    days = sorted(((row[f"day_{d}"], d) for d in TRAINING_DAY_NAMES if row[f"day_{d}"]), key=lambda t: (-t[0], t[1]))
     return TaxiTransform(
         minimums={c: row[f"min_{c}"] for c in SCALED_COLUMNS},
         maximums={c: row[f"max_{c}"] for c in SCALED_COLUMNS},
-        day_vocabulary=[r["dayofweek"] for r in days],
-        rejected_rows=int(rejected),
+        day_vocabulary=[d for _, d in days],
+        rejected_rows=int(row["rejected"]),
     )
 
 
