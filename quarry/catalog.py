@@ -43,6 +43,8 @@ JOBS = {
     "card_kmeans_elbow": cards.card_kmeans_elbow,
     "card_pca": cards.card_pca,
     "card_gaussian_density": cards.card_gaussian_density,
+    "card_kernel_pca": cards.card_kernel_pca,
+    "card_agglomerative": cards.card_agglomerative,
     "movie_recommendations": movies.movie_recommendations,
     "ratings_centered": movies.ratings_centered,
     "movie_neighbor_predict": movies.movie_neighbor_predict,
