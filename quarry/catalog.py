@@ -108,4 +108,5 @@ JOBS = {
     "embedding_class_moments": embeddings.embedding_class_moments,
     "embedding_uniform_quantize": embeddings.embedding_uniform_quantize,
     "embedding_classifier_compare": embeddings.embedding_classifier_compare,
+    "model_batch_score": embeddings.model_batch_score,
 }
