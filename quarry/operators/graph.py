@@ -52,26 +52,34 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_iter: int =
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: float = 0.001,
-             max_iter: int = 200) -> DataFrame:
+             max_iter: int = 200, num_partitions: int | None = None) -> DataFrame:
     """``(id, rank)``: rank(v) = reset + (1 - reset) * sum over u->v of rank(u) / out(u), scaled to sum to |V|.
 
     Parallel edges count with their multiplicity; mass of vertices without
     out-edges is not redistributed. Iteration stops when the largest change is
     small enough that the distance to the fixed point is within ``tol``
     (change * d / (1 - d) <= tol for damping d).
+
+    The link table is hash-partitioned by source once and cached, and the rank
+    table keeps the same partitioning by vertex id, so each iteration shuffles
+    only the per-destination partial sums.
     """
+    spark = vertices.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     d = 1.0 - reset
     stop = tol * (1 - d) / d
     w = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
     out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    links = w.join(out, "src").select("src", "dst", (F.col("mult") / F.col("out")).alias("share")).persist()
-    ranks = vertices.select("id", F.lit(1.0).alias("rank")).persist()
+    links = w.join(out, "src").select(F.col("src").alias("id"), "dst", (F.col("mult") / F.col("out")).alias("share")) \
+        .repartition(n, "id").persist()
+    ids = vertices.select("id").repartition(n, "id").persist()
+    ranks = ids.select("id", F.lit(1.0).alias("rank"))
     for it in range(1, max_iter + 1):
-        contrib = ranks.join(links, ranks["id"] == links["src"]).groupBy(F.col("dst").alias("id")).agg(
+        contrib = ranks.join(links, "id").groupBy(F.col("dst").alias("id")).agg(
             F.sum(F.col("rank") * F.col("share")).alias("s"))
-        new = ranks.join(contrib, "id", "left").select(
-            "id", (F.lit(reset) + F.lit(d) * F.coalesce(F.col("s"), F.lit(0.0))).alias("rank"),
-            F.abs(F.lit(reset) + F.lit(d) * F.coalesce(F.col("s"), F.lit(0.0)) - F.col("rank")).alias("delta"))
+        value = F.lit(reset) + F.lit(d) * F.coalesce(F.col("s"), F.lit(0.0))
+        new = ranks.join(contrib, "id", "left").select("id", value.alias("rank"),
+                                                       F.abs(value - F.col("rank")).alias("delta"))
         new = _fix(new, it)
         change = new.agg(F.max("delta")).first()[0] or 0.0
         ranks = new.select("id", "rank")
