@@ -58,3 +58,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, run-unique folder under the checkpoint location."""
     base = checkpoint_dir(spark)
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def right_sized(df, rows_per_partition: int = 250_000):
+    """Cache ``df`` for an iterative fit with partitions sized to the data.
+
+    Iterative MLlib fits launch one job per iteration; on modest inputs the
+    per-task overhead dominates, on large ones parallelism matters. The row
+    count sets the partition count: about ``rows_per_partition`` rows each.
+    """
+    import math
+
+    n = df.count()
+    parts = max(1, math.ceil(n / rows_per_partition))
+    current = df.rdd.getNumPartitions()
+    sized = df.coalesce(parts) if parts < current else df.repartition(parts)
+    return sized.cache()
