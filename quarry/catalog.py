@@ -45,6 +45,7 @@ JOBS = {
     "card_gaussian_density": cards.card_gaussian_density,
     "card_kernel_pca": cards.card_kernel_pca,
     "card_agglomerative": cards.card_agglomerative,
+    "card_isomap": cards.card_isomap,
     "movie_recommendations": movies.movie_recommendations,
     "ratings_centered": movies.ratings_centered,
     "movie_neighbor_predict": movies.movie_neighbor_predict,
@@ -109,4 +110,5 @@ JOBS = {
     "embedding_uniform_quantize": embeddings.embedding_uniform_quantize,
     "embedding_classifier_compare": embeddings.embedding_classifier_compare,
     "model_batch_score": embeddings.model_batch_score,
+    "frozen_encoder_head": embeddings.frozen_encoder_head,
 }
