@@ -54,13 +54,13 @@ def distributed_row_number(df: DataFrame, group: Sequence[str], order: Sequence[
     gcols = [F.col(g) for g in group]
     ranged = df.repartitionByRange(n, *gcols, *order).sortWithinPartitions(*gcols, *order)
     ranged = ranged.withColumn("__pid", F.spark_partition_id()).withColumn(
-        "__i", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
-    stats = ranged.groupBy("__pid", *group).agg(F.min("__i").alias("__first"), F.count(F.lit(1)).alias("__cnt"))
+        "__idx", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
+    stats = ranged.groupBy("__pid", *group).agg(F.min("__idx").alias("__first"), F.count(F.lit(1)).alias("__cnt"))
     w = Window.partitionBy(*group).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("__before", F.coalesce(F.sum("__cnt").over(w), F.lit(0)))
     joined = ranged.join(F.broadcast(stats.select("__pid", *group, "__first", "__before")), ["__pid", *group])
-    return joined.withColumn(out, (F.col("__i") - F.col("__first") + F.col("__before") + 1).cast("bigint")).drop(
-        "__pid", "__i", "__first", "__before")
+    return joined.withColumn(out, (F.col("__idx") - F.col("__first") + F.col("__before") + 1).cast("bigint")).drop(
+        "__pid", "__idx", "__first", "__before")
 
 
 def distributed_running_sum(df: DataFrame, order: Sequence[Column], value: str, position: str, running: str,
