@@ -25,6 +25,14 @@ def _fix(df: DataFrame, iteration: int) -> DataFrame:
     return df.persist()
 
 
+def _partitions_for(spark, rows: int, rows_per_partition: int = 1_000_000) -> int:
+    """Partitions for a table joined in every iteration: about a million rows each, at most 4x the default."""
+    import math
+
+    cap = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(cap, math.ceil(rows / rows_per_partition)))
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
     """``(id, component)``: smallest vertex id reachable ignoring edge direction.
 
@@ -65,10 +73,10 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: fl
     only the per-destination partial sums.
     """
     spark = vertices.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    w = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult")).persist()
+    n = num_partitions or _partitions_for(spark, w.count())
     d = 1.0 - reset
     stop = tol * (1 - d) / d
-    w = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
     out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
     links = w.join(out, "src").select(F.col("src").alias("id"), "dst", (F.col("mult") / F.col("out")).alias("share")) \
         .repartition(n, "id").persist()
