@@ -168,3 +168,24 @@ def test_workflow_patch_is_idempotent():
     assert again[1] == 0 and again[0] is None
     assert '"meta"' in body
     assert patch_document('{"name": ')[3] is False
+
+
+def test_mmr_matches_brute_force(spark):
+    from quarry.plans.embeddings import mmr
+
+    rng = np.random.default_rng(8)
+    vecs = rng.normal(size=(40, 6))
+    df = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vecs)], "vec_id long, embedding array<double>")
+    got = {}
+    for r in mmr(df, pool=8, picks=3).collect():
+        got.setdefault(r["query_id"], []).append((r["pick"], r["vec_id"]))
+    unit = vecs / np.linalg.norm(vecs, axis=1, keepdims=True)
+    sim = unit @ unit.T
+    for q in range(40):
+        pool = sorted((c for c in range(40) if c != q), key=lambda c: (-sim[q, c], c))[:8]
+        chosen = [pool[0]]
+        while len(chosen) < 3:
+            best = max((c for c in pool if c not in chosen),
+                       key=lambda c: (0.5 * sim[q, c] - 0.5 * max(sim[c, p] for p in chosen), -c))
+            chosen.append(best)
+        assert [v for _, v in sorted(got[q])] == chosen
