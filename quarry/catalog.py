@@ -7,6 +7,7 @@ needs from ``tables_dir`` and returns a DataFrame.
 from __future__ import annotations
 
 from quarry.plans import cards, code, detection, documents, email, embeddings, fare, graph, movies, quakes, taxi, wake, weather, workflow
+from quarry.streaming import dialogue
 from quarry.streaming import jobs as streams
 
 JOBS = {
@@ -30,6 +31,7 @@ JOBS = {
     "quake_catalog_upsert_stream": streams.quake_catalog_upsert_stream,
     "movie_rating_stream_stats": streams.movie_rating_stream_stats,
     "wake_debounce_stream": streams.wake_debounce_stream,
+    "dialogue_slot_tracking": dialogue.dialogue_slot_tracking,
     "quake_feed_markers": quakes.quake_feed_markers,
     "quake_magnitude_bands": quakes.quake_magnitude_bands,
     "java_package_counts": code.java_package_counts,

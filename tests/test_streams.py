@@ -111,3 +111,24 @@ def test_chime_stream_equals_batch_rule(spark, data_root):
     got = sorted((r["clip_id"], r["step"]) for r in spark.read.parquet(out).collect())
     want = sorted((r["clip_id"], r["step"]) for r in debounce_batch(read_table(spark, base, "wake_scores")).collect())
     assert got == want and len(got) == len(set(got))
+
+
+def test_slot_tracking_latest_value_wins(spark):
+    from quarry.streaming.dialogue import track_slots
+
+    # Made-up conversation turns.
+    rows = [(1, 0, "user", "hi, my name is Ana"), (1, 1, "assistant", "hello"), (1, 2, "user", "order 3 items"),
+            (1, 3, "user", "make it 5, mail ana@example.org on 2025-03-01"), (1, 3, "user", "make it 5, mail ana@example.org on 2025-03-01"),
+            (2, 0, "user", "nothing useful")]
+    src = tempfile.mkdtemp(prefix="conv-src-")
+    spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").coalesce(1) \
+        .write.mode("overwrite").parquet(os.path.join(src, "conversations"))
+    work = tempfile.mkdtemp(prefix="conv-work-")
+    track_slots(spark, os.path.join(src, "conversations"), os.path.join(work, "out"), os.path.join(work, "ckpt"))
+    got = {(r["conv_id"], r["turn"]): (dict(r["slots"]), r["next_slot"])
+           for r in spark.read.parquet(os.path.join(work, "out")).collect()}
+    assert got[(1, 0)] == ({"name": "Ana"}, "email")
+    assert got[(1, 2)][0]["quantity"] == "3"
+    assert got[(1, 3)] == ({"name": "Ana", "quantity": "5", "email": "ana@example.org", "date": "2025-03-01"},
+                           "complete")
+    assert got[(2, 0)] == ({}, "name") and len(got) == 4
