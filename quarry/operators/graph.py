@@ -33,30 +33,32 @@ def _partitions_for(spark, rows: int, rows_per_partition: int = 1_000_000) -> in
     return max(1, min(cap, math.ceil(rows / rows_per_partition)))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, component)``: smallest vertex id reachable ignoring edge direction.
 
-    Min-label propagation: every vertex repeatedly takes the smallest label
-    among itself and its neighbours; only vertices whose label changed send
-    messages in the next round.
+    Alternates large-star and small-star rounds (Kiveris et al., 2014): each
+    vertex first links its larger neighbours, then its smaller ones, to the
+    smallest vertex it knows. Distances to the root shrink by a constant factor
+    per round, so a long chain needs few rounds. It runs until nothing changes.
     """
-    und = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).filter(F.col("a") != F.col("b"))
-    und = und.unionByName(und.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().persist()
-    labels = vertices.select("id", F.col("id").alias("component")).persist()
-    active = labels
-    for it in range(1, max_iter + 1):
-        msgs = active.join(und, active["id"] == und["a"]).groupBy(F.col("b").alias("id")).agg(
-            F.min("component").alias("m"))
-        improved = labels.join(msgs, "id").filter(F.col("m") < F.col("component")).select(
-            "id", F.col("m").alias("component"))
-        improved = _fix(improved, it)
-        if improved.isEmpty():
+    checkpoint_dir(edges.sparkSession)
+    links = edges.select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).filter("a != b")
+    links = links.distinct().checkpoint()
+    mark = None
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
+        large = both.filter("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        lowest = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(lowest, "a").select(F.explode(F.array(
+            F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
+        links = small.select("e.a", "e.b").filter("a != b").distinct().checkpoint()
+        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == mark:
             break
-        labels = _fix(labels.join(improved.withColumnRenamed("component", "n"), "id", "left").select(
-            "id", F.coalesce("n", "component").alias("component")), it)
-        active = improved
-    und.unpersist()
-    return labels
+        mark = now
+    return vertices.select("id").join(links.select(F.col("a").alias("id"), F.col("b").alias("component")), "id",
+                                      "left").select("id", F.coalesce("component", "id").alias("component"))
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: float = 0.001,

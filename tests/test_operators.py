@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.chunking import split_text
 from quarry.functions.porter import stem
-from quarry.operators.graph import pagerank, shortest_paths
+from quarry.operators.graph import connected_components, pagerank, shortest_paths
 from quarry.operators.kmeans import assign_clusters, fit_kmeans
 from quarry.operators.ranking import distributed_row_number, distributed_running_sum
 from quarry.operators.similarity import blocked_cooccurrence_top_k, blocked_top_k
@@ -189,3 +189,21 @@ def test_mmr_matches_brute_force(spark):
                        key=lambda c: (0.5 * sim[q, c] - 0.5 * max(sim[c, p] for p in chosen), -c))
             chosen.append(best)
         assert [v for _, v in sorted(got[q])] == chosen
+
+
+def test_row_numbers_stay_unique_with_extra_columns_and_null_groups(spark):
+    n = 30000
+    df = spark.range(n, numPartitions=7).select(
+        "id", F.when(F.col("id") % 3 > 0, F.col("id") % 2).alias("g"), F.sha2(F.col("id").cast("string"), 256).alias("wide"))
+    got = distributed_row_number(df, [], [F.col("wide")], "pos", num_partitions=9)
+    assert got.select("pos").distinct().count() == n and got.agg(F.max("pos")).first()[0] == n
+    per = distributed_row_number(df, ["g"], [F.col("id")], "pos", num_partitions=9).groupBy("g").agg(
+        F.count("*").alias("n"), F.max("pos").alias("m"), F.countDistinct("pos").alias("d")).collect()
+    assert len(per) == 3 and all(r["n"] == r["m"] == r["d"] for r in per)
+
+
+def test_components_of_a_long_chain(spark):
+    n = 2000
+    chain = spark.range(1, n).select((F.col("id") * 7919 % n).alias("src"), ((F.col("id") + 1) * 7919 % n).alias("dst"))
+    got = connected_components(spark.range(n + 2).select("id"), chain).groupBy("component").count().collect()
+    assert sorted(r["count"] for r in got) == [1, 1, n]
