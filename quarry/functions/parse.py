@@ -12,8 +12,9 @@ def strip_ws(text: Column) -> Column:
 
 
 def number_or_null(text: Column) -> Column:
-    """Trimmed text read as a decimal number; null when it does not read as one."""
-    return strip_ws(text).try_cast("double")
+    """Trimmed text read as a decimal number; null for anything else, 'NaN', 'Infinity' and '5d' included."""
+    trimmed = strip_ws(text)
+    return F.when(trimmed.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), trimmed.try_cast("double"))
 
 
 def number_or_default(text: Column, default: float = 0.0) -> Column:

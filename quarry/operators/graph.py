@@ -25,12 +25,9 @@ def _fix(df: DataFrame, iteration: int) -> DataFrame:
     return df.persist()
 
 
-def _partitions_for(spark, rows: int, rows_per_partition: int = 1_000_000) -> int:
-    """Partitions for a table joined in every iteration: about a million rows each, at most 4x the default."""
-    import math
-
-    cap = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(cap, math.ceil(rows / rows_per_partition)))
+def _partitions_for(rows: int, rows_per_partition: int = 1_000_000) -> int:
+    """Partitions for a table joined in every iteration: about a million rows each."""
+    return max(1, -(-rows // rows_per_partition))
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -74,9 +71,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: fl
     table keeps the same partitioning by vertex id, so each iteration shuffles
     only the per-destination partial sums.
     """
-    spark = vertices.sparkSession
     w = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult")).persist()
-    n = num_partitions or _partitions_for(spark, w.count())
+    n = num_partitions or _partitions_for(w.count())
     d = 1.0 - reset
     stop = tol * (1 - d) / d
     out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
@@ -95,6 +91,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: fl
         ranks = new.select("id", "rank")
         if change <= stop:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {change} after {max_iter} rounds; raise max_iter")
     total = ranks.agg(F.sum("rank"), F.count(F.lit(1))).first()
     scale = (total[1] / total[0]) if total[0] else 1.0
     links.unpersist()
@@ -125,6 +123,8 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int, weight: s
         dist = _fix(dist.join(improved.withColumnRenamed("distance", "n"), "id", "full").select(
             "id", F.coalesce("n", "distance").alias("distance")), it)
         frontier = improved
+    else:
+        raise RuntimeError(f"distances still shrink after {max_iter} rounds; raise max_iter")
     e.unpersist()
     return vertices.select("id").join(dist, "id", "left").select(
         "id", F.coalesce(F.col("distance"), F.lit(float("inf"))).alias("distance"))

@@ -32,8 +32,8 @@ def imported_name(line: Column, keyword: str = IMPORT_KEYWORD) -> Column:
 def dotted_prefixes(name: Column) -> Column:
     """The name plus each prefix that ends just before a '.', except a '.' in first position."""
     parts = F.split(name, r"\.", -1)
-    prefixes = F.transform(F.sequence(F.lit(1), F.size(parts) - 1),
-                           lambda k: F.array_join(F.slice(parts, 1, k), "."))
+    lengths = F.when(F.size(parts) > 1, F.sequence(F.lit(1), F.size(parts) - 1))  # else it would count down
+    prefixes = F.transform(lengths, lambda k: F.array_join(F.slice(parts, 1, k), "."))
     prefixes = F.filter(F.coalesce(prefixes, F.array().cast("array<string>")), lambda p: F.length(p) > 0)
     return F.concat(prefixes, F.array(name))
 

@@ -112,8 +112,8 @@ def detection_nms(spark: SparkSession, base: str) -> DataFrame:
 
 def camera_screen_time(spark: SparkSession, base: str, fps: int = FRAMES_PER_SECOND) -> DataFrame:
     """Seconds on screen per camera and class: sampled frames (one per second) showing the class."""
-    det = read_table(spark, base, "detections")
-    frames = det.select("image_id", "camera", "frame_no").distinct().filter(F.col("frame_no") % fps == 0)
+    det = read_table(spark, base, "detections").filter(F.col("frame_no") % fps == 0)
+    frames = det.select("image_id", "camera", "frame_no").distinct()
     kept = nms(filter_boxes(det)).select("image_id", "class_id").distinct()
     on = frames.join(kept, "image_id").select("camera", "frame_no", "class_id").distinct()
     return on.groupBy("camera", "class_id").agg(F.count(F.lit(1)).alias("seconds"))

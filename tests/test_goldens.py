@@ -1,71 +1,100 @@
-"""Small worked examples with known answers (inputs made up for the test)."""
+"""Operators against plain NumPy or Python on inputs made up for the test."""
 
 import math
+import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.functions.chunking import split_text
+from quarry.functions.parse import number_or_default
 from quarry.functions.vectors import rbf
 from quarry.operators.graph import connected_components
 from quarry.operators.joins import interval_join
 from quarry.operators.regression import logistic_cost_and_gradient
+from quarry.plans.code import package_usage
 from quarry.plans.detection import iou_pairs
 from quarry.plans.wake import label_after_event
 
 
 def test_rbf_kernel(spark):
-    df = spark.createDataFrame([([1.0, 2.0, 1.0], [0.0, 4.0, -1.0])], "a array<double>, b array<double>")
-    assert df.select(rbf(F.col("a"), F.col("b"), 2.0)).first()[0] == pytest.approx(0.324652, abs=1e-6)
-
-
-def test_regularised_logistic_cost(spark):
-    rows = [([1.0, i / 10, (i + 5) / 10, (i + 10) / 10], float(y)) for i, y in zip(range(1, 6), [1, 0, 1, 0, 1])]
-    df = spark.createDataFrame(rows, "x array<double>, y double")
-    cost, grad, _ = logistic_cost_and_gradient(df, "x", "y", [-2, -1, 1, 2], lam=3.0)
-    assert cost == pytest.approx(2.534819, abs=1e-6)
-    assert grad == pytest.approx([0.146561, -0.548558, 0.724722, 1.398003], abs=1e-6)
-
-
-def test_logistic_cost_with_bias(spark):
-    df = spark.createDataFrame([([1.0, 3.0], 1.0), ([2.0, 4.0], 0.0), ([-1.0, -3.2], 1.0)], "x array<double>, y double")
-    cost, grad, db = logistic_cost_and_gradient(df, "x", "y", [1.0, 2.0], bias=2.0)
-    assert cost == pytest.approx(5.801545, abs=1e-6)
-    assert grad == pytest.approx([0.998456, 2.395072], abs=1e-6)
-    assert db == pytest.approx(0.001456, abs=1e-6)
-
-
-def test_iou_of_two_boxes(spark):
-    boxes = spark.createDataFrame([(1, 0, 2.0, 1.0, 4.0, 3.0), (1, 1, 1.0, 2.0, 3.0, 4.0)],
-                                  "image_id long, anchor int, x1 double, y1 double, x2 double, y2 double")
-    rows = iou_pairs(boxes).collect()
-    assert len(rows) == 1 and rows[0]["iou"] == pytest.approx(1 / 7)
-
-
-@pytest.mark.parametrize("seg, others, expected", [
-    ((950, 1430), [(2000, 2550), (260, 949)], False),
-    ((2305, 2950), [(824, 1532), (1900, 2305), (3424, 3656)], True),
-])
-def test_interval_overlap(spark, seg, others, expected):
-    left = spark.createDataFrame([(1, float(seg[0]), float(seg[1]))], "k int, s double, e double")
-    right = spark.createDataFrame([(1, float(a), float(b)) for a, b in others], "k int, s double, e double")
-    semi = interval_join(left, right, "k", "s", "e", width=500.0, how="semi").count()
-    anti = interval_join(left, right, "k", "s", "e", width=500.0, how="anti").count()
-    pairs = interval_join(left, right, "k", "s", "e", width=500.0).count()
-    assert (semi == 1) == expected and (anti == 1) == (not expected) and (pairs > 0) == expected
-
-
-def test_label_after_event(spark):
-    events = {int(ms * 1375 / 10000) for ms in (9700, 4251)}
-    df = spark.createDataFrame([(1, s, s in events) for s in range(1375)], "clip long, step int, ev boolean")
-    got = {r["step"]: r["label"] for r in label_after_event(df, "clip", "step", "ev", 50).collect()}
-    assert (got[1333], got[634], got[635]) == (0, 1, 0)
-
-
-def test_degrees_and_components(spark):
-    edges = spark.createDataFrame([(3, 7), (5, 3), (2, 5), (5, 7)], "src long, dst long")
-    deg = {r["dst"]: r["count"] for r in edges.groupBy("dst").count().collect()}
-    assert deg == {3: 1, 5: 1, 7: 2}
-    verts = spark.createDataFrame([(i,) for i in (2, 3, 5, 7)], "id long")
-    comp = {r["id"]: r["component"] for r in connected_components(verts, edges).collect()}
-    assert set(comp.values()) == {2}
+    a, b, sigma = [0.5, -1.5, 3.0, 2.0], [1.0, 0.25, 2.5, -0.5], 1.7
+    want = math.exp(-sum((x - y) ** 2 for x, y in zip(a, b)) / (2 * sigma ** 2))
+    df = spark.createDataFrame([(a, b)], "a array<double>, b array<double>")
+    assert df.select(rbf(F.col("a"), F.col("b"), sigma)).first()[0] == pytest.approx(want)
+
+
+def test_logistic_gradient_matches_finite_differences(spark):
+    rng = np.random.default_rng(11)
+    x, y, w, bias = rng.normal(size=(40, 3)), rng.integers(0, 2, 40).astype(float), np.array([0.3, -0.7, 1.1]), 0.4
+    df = spark.createDataFrame([(row.tolist(), float(t)) for row, t in zip(x, y)], "x array<double>, y double")
+
+    def cost(weights, b):
+        p = 1 / (1 + np.exp(-(x @ weights + b)))
+        return float(-(y * np.log(p) + (1 - y) * np.log(1 - p)).mean())
+
+    got, grad, slope = logistic_cost_and_gradient(df, "x", "y", w.tolist(), bias=bias)
+    step = 1e-6
+    assert got == pytest.approx(cost(w, bias))
+    assert grad == pytest.approx([(cost(w + step * e, bias) - cost(w - step * e, bias)) / (2 * step) for e in np.eye(3)], abs=1e-6)
+    assert slope == pytest.approx((cost(w, bias + step) - cost(w, bias - step)) / (2 * step), abs=1e-6)
+
+
+def test_iou_by_counting_cells(spark):
+    boxes = {0: (0, 0, 6, 5), 1: (2, 1, 9, 4), 2: (20, 20, 21, 22)}
+    cells = {k: {(i, j) for i in range(a, c) for j in range(b, d)} for k, (a, b, c, d) in boxes.items()}
+    df = spark.createDataFrame([(1, k, *map(float, v)) for k, v in boxes.items()],
+                               "image_id long, anchor int, x1 double, y1 double, x2 double, y2 double")
+    rows = iou_pairs(df).filter("iou > 0").collect()
+    assert [r["iou"] for r in rows] == [pytest.approx(len(cells[0] & cells[1]) / len(cells[0] | cells[1]))]
+
+
+def test_interval_join_matches_all_pairs(spark):
+    rng = random.Random(4)
+    spans = [[(i % 3, float(s), float(s + rng.randint(1, 90))) for i, s in enumerate(rng.sample(range(1000), 40))] for _ in "ab"]
+    left, right = (spark.createDataFrame(x, "k int, s double, e double") for x in spans)
+    meets = [[(a, b) for b in spans[1] if a[0] == b[0] and a[1] <= b[2] and b[1] <= a[2]] for a in spans[0]]
+    assert interval_join(left, right, "k", "s", "e", width=64.0).count() == sum(map(len, meets))
+    assert interval_join(left, right, "k", "s", "e", width=64.0, how="semi").count() == sum(map(bool, meets))
+    assert interval_join(left, right, "k", "s", "e", width=64.0, how="anti").count() == sum(not m for m in meets)
+
+
+def test_labels_follow_events(spark):
+    events = {12, 40, 45}
+    df = spark.createDataFrame([(7, s, s in events) for s in range(80)], "clip long, step int, ev boolean")
+    got = {r["step"] for r in label_after_event(df, "clip", "step", "ev", 9).collect() if r["label"]}
+    assert got == {s for s in range(80) if any(e < s <= e + 9 for e in events)}
+
+
+def test_components_of_two_islands(spark):
+    edges = spark.createDataFrame([(11, 4), (4, 9), (20, 21), (21, 21)], "src long, dst long")
+    vertices = spark.createDataFrame([(i,) for i in (4, 9, 11, 20, 21, 30)], "id long")
+    got = {r["id"]: r["component"] for r in connected_components(vertices, edges).collect()}
+    assert got == {4: 4, 9: 4, 11: 4, 20: 20, 21: 20, 30: 30}
+
+
+def test_only_decimal_text_is_a_number(spark):
+    texts = {" 2.5\t": 2.5, "-.5": -0.5, "1e3": 1000.0, "7.": 7.0, "NaN": 0.0, "Infinity": 0.0, "5d": 0.0, "": 0.0, None: 0.0}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(number_or_default(F.col("t"))).collect()] == list(texts.values())
+
+
+def test_a_name_without_a_dot_counts_once(spark):
+    df = spark.createDataFrame([("A.java", "import Foo;"), ("B.java", "import Foo;"), ("B.java", "import a.b.C;")],
+                               "file_path string, line string")
+    assert {r["package"]: r["uses"] for r in package_usage(df).collect()} == {"Foo": 2, "a": 1, "a.b": 1, "a.b.C": 1}
+
+
+def test_chunks_cover_the_text_within_the_limit():
+    rng = random.Random(9)
+    text = "".join(rng.choice(["word", "longer", " ", " ", "\n", "\n\n",
+                               "".join(rng.choices("abcdefgh", k=70))]) for _ in range(900))
+    chunks = split_text(text, 60, 12)
+    assert max(map(len, chunks)) <= 60 and split_text(" \n") == []
+    at = 0
+    for chunk in chunks:  # each begins at or before the end of what is covered, white space aside
+        begin = text.index(chunk, max(0, at - 14))
+        assert not text[at:begin].strip()
+        at = max(at, begin + len(chunk))
+    assert not text[at:].strip()
