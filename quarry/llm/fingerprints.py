@@ -9,40 +9,41 @@ Wilkerson and Aiken, 2003).
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _LOW = (1 << 32) - 1
-_PIECE = 32
 
 
 def winnow(text: Column, gram: int = 8, window: int = 16) -> Column:
-    """The fingerprint as ``array<bigint>``: hash (31 bits) times 2^32 plus 2^32 - 1 - position.
+    """The fingerprint as ``array<bigint>``: hash (signed, 32 bits) times 2^32 plus 2^32 - 1 - position.
 
     Smaller numbers have smaller hashes or, for equal ones, later positions, so
     a window's minimum is the right choice. Positions count code points from 0.
-    A text shorter than a gram has one, an empty or null text has none. Work
-    per character stays the same for long texts: they are first cut into short
-    pieces that overlap by a gram.
+    A text shorter than a gram is one gram, an empty or null text has none. A
+    text takes about 100 bytes of memory per character while it is hashed.
     """
-    pieces = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{1,{_PIECE + gram - 1}}})).{{1,{_PIECE}}}"), F.lit(1))
-
-    def hashed(piece: Column, number: Column) -> Column:
-        n = F.least(F.lit(_PIECE), F.greatest(F.length(piece) - (gram - 1), F.when(number == 0, 1).otherwise(0)))
-        last = F.lit(_LOW + 1) - number.cast("bigint") * _PIECE  # minus i, as i counts from 1
-        grams = F.transform(F.sequence(F.lit(1), n), lambda i: F.shiftleft(F.hash(piece.substr(i, F.lit(gram))).bitwiseAND(
-            F.lit(0x7FFFFFFF)).cast("bigint"), 32) + (last - i))
-        return F.when(n > 0, grams).otherwise(F.array().cast("array<bigint>"))
-
-    steps, width = [], 1
-    while width < window:
-        steps.append(min(width, window - width))
-        width += steps[-1]
-    # Each step doubles the span whose minimum an element holds.
+    grams = F.when(F.length(text) < gram, F.filter(F.array(text), lambda x: x != "")).otherwise(
+        F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{gram}}}))."), F.lit(1)))
+    marks = F.transform(F.coalesce(grams, F.array().cast("array<string>")), lambda x, i: F.shiftleft(
+        F.hash(x).cast("bigint"), 32) + (F.lit(_LOW) - i))
+    # An element first holds its own mark. Each step doubles the span of marks whose minimum it holds, and the last
+    # takes the minimum of four such spans that together are the window.
+    span, steps = 1, []
+    while span * 4 < window:
+        steps.append(min(span, -(-window // 4) - span))
+        span += steps[-1]
+    further = sorted({min(span * k, window - span) for k in (1, 2, 3)} - {0})
+
+    def choose(kept: Column) -> Column:
+        lowest = F.transform(kept, lambda x, i: F.least(x, *(F.get(kept, i + d) for d in further))) if further else kept
+        return F.array_distinct(F.slice(lowest, F.lit(1), F.greatest(F.size(kept) - (window - 1), F.lit(1))))
+
     return F.aggregate(
-        F.array(*map(F.lit, steps)), F.coalesce(F.flatten(F.transform(pieces, hashed)), F.array().cast("array<bigint>")),
-        lambda kept, step: F.zip_with(kept, F.slice(kept, step + 1, F.size(kept)), lambda x, y: F.least(x, y)),
-        lambda kept: F.array_distinct(F.slice(kept, F.lit(1), F.greatest(F.size(kept) - (window - 1), F.lit(1)))))
+        F.array(*map(F.lit, steps)).cast("array<int>"), marks,
+        lambda kept, step: F.zip_with(kept, F.slice(kept, step + 1, F.size(kept)), lambda x, y: F.least(x, y)), choose)
 
 
 def fingerprint_hashes(fingerprint: Column) -> Column:
@@ -53,7 +54,7 @@ def fingerprint_hashes(fingerprint: Column) -> Column:
 def fingerprint_text(fingerprint: Column) -> Column:
     """A fingerprint as text: ``hash@position`` for each kept gram, the hash in hexadecimal."""
     return F.array_join(F.transform(fingerprint, lambda x: F.concat(
-        F.hex(F.shiftright(x, 32)), F.lit("@"), (F.lit(_LOW) - x.bitwiseAND(F.lit(_LOW))).cast("string"))), " ")
+        F.hex(F.shiftright(x, 32).bitwiseAND(F.lit(_LOW))), F.lit("@"), (F.lit(_LOW) - x.bitwiseAND(F.lit(_LOW))).cast("string"))), " ")
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -63,10 +64,12 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(every == 0, F.lit(1.0)).otherwise(shared / every)
 
 
-def with_next(docs: DataFrame, parts: int | None = None) -> DataFrame:
-    """Add ``next_text``: the text of the next row by ``doc_id``, and for the last row that of the first.
+def with_next(docs: DataFrame, own: Sequence[str], prepare: Callable[[DataFrame], DataFrame] = lambda x: x,
+              parts: int | None = None) -> DataFrame:
+    """Add ``next_<c>`` for each column ``c`` of ``own``: its value in the next row by ``doc_id``; after the last comes the first.
 
-    Rows are dealt into ranges of ids with one shuffle; the first document of a
+    ``prepare`` may add columns of ``own`` once the rows are dealt out, so that
+    they need not be sent. Rows are dealt into ranges of ids with one shuffle; the first document of a
     range is also sent to the range before. The ranges' borders and first ids
     are all that the caller's process sees, two numbers for each of ``parts``.
     """
@@ -81,8 +84,9 @@ def with_next(docs: DataFrame, parts: int | None = None) -> DataFrame:
     guest_of = F.create_map(*(F.lit(x) for pair in before.items() for x in pair)) if before else None
     home = docs.withColumns({"part": part, "guest": F.lit(False)})
     if guest_of is None:
-        return docs.withColumn("next_text", F.col("text"))
+        return prepare(docs).withColumns({f"next_{c}": F.col(c) for c in own})
     guests = docs.filter(F.col("doc_id").isin(list(before))).withColumns(
         {"part": guest_of[F.col("doc_id")], "guest": F.lit(True)})
-    order = Window.partitionBy("part").orderBy("guest", "doc_id", "text")
-    return home.unionByName(guests).withColumn("next_text", F.lead("text").over(order)).filter(~F.col("guest"))
+    order = Window.partitionBy("part").orderBy("guest", "doc_id")
+    dealt = home.unionByName(guests).repartition("part")
+    return prepare(dealt).withColumns({f"next_{c}": F.lead(c).over(order) for c in own}).filter(~F.col("guest"))

@@ -31,18 +31,19 @@ def embedding_neighbours(spark: SparkSession, base: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
     """Fingerprints of every text and of an edited copy, whose last quarter comes from the next document."""
-    docs = with_next(read_table(spark, base, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
+    docs = read_table(spark, base, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = with_next(docs, ["text", "own"], lambda x: x.withColumn("own", winnow(F.col("text"))))
     n = F.length("text")
     changed = F.floor(n / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - changed), F.substring("next_text", F.lit(1), changed))
-    marked = docs.withColumn("edited", edited).select(
-        "doc_id", n.cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        winnow(F.col("text")).alias("own"), winnow(F.col("edited")).alias("other"), winnow(F.col("next_text")).alias("next"))
-    hashed = marked.withColumns({f"{c}_hashes": fingerprint_hashes(F.col(c)) for c in ("own", "other", "next")})
-    return hashed.select("doc_id", "n_chars", "edited_sha256", fingerprint_text(F.col("own")).alias("fingerprint"),
+    marked = docs.select("doc_id", n.cast("bigint").alias("n_chars"), edited.alias("edited"), "own", "next_own").withColumn(
+        "other", winnow(F.col("edited")))
+    hashed = marked.withColumns({f"{c}_hashes": fingerprint_hashes(F.col(c)) for c in ("own", "other", "next_own")})
+    return hashed.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+                         fingerprint_text(F.col("own")).alias("fingerprint"),
                          fingerprint_text(F.col("other")).alias("edited_fingerprint"),
                          likeness(F.col("own_hashes"), F.col("other_hashes")).alias("near_edited"),
-                         likeness(F.col("own_hashes"), F.col("next_hashes")).alias("near_next"))
+                         likeness(F.col("own_hashes"), F.col("next_own_hashes")).alias("near_next"))
 
 
 def source_mix(spark: SparkSession, base: str) -> DataFrame:
