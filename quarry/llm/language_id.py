@@ -30,50 +30,54 @@ def grams(word: str, n: int) -> list[str]:
 
 @dataclass
 class LanguageModel:
-    """Log frequencies per language of words and, by length, of character n-grams."""
+    """Log frequencies per language. Words have length 0, character n-grams theirs.
+
+    ``rows`` has, by length, the row of each item in the matrix ``logs`` of the
+    same length, with a column per language.
+    """
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[int, dict[str, np.ndarray]]
+    rows: dict[int, dict[str, int]]
+    logs: dict[int, np.ndarray]
     _seen: dict[str, np.ndarray] = field(default_factory=dict, repr=False)
 
-    def word_score(self, word: str) -> np.ndarray:
-        """One value per language; zeros for a word of unknown letters only."""
-        if (known := self.words.get(word)) is not None:
-            return known
+    def unseen_score(self, word: str) -> np.ndarray:
+        """The mean over the longest known n-grams; zeros for a word of unknown letters only."""
         if (known := self._seen.get(word)) is not None:
             return known
         score = np.zeros(len(self.languages))
-        for n in sorted(self.grams, reverse=True):
-            table = self.grams[n]
-            found = [table[g] for g in grams(word, n) if g in table]
+        for n in sorted(self.rows, reverse=True)[:-1]:
+            found = [row for g in grams(word, n) if (row := self.rows[n].get(g)) is not None]
             if found:
-                score = np.mean(found, axis=0)
+                score = self.logs[n][found].sum(0) / len(found)
                 break
-        if len(self._seen) >= 200_000:
-            self._seen.clear()
-        self._seen[word] = score
+        if len(self._seen) < 50_000:
+            self._seen[word] = score
         return score
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and how far it leads: its share of the probability, given per-word evidence.
+        """The likeliest language and its probability against the others, each word being evidence of its own.
 
         ``("und", 0.0)`` for a text that is null or has no letters.
         """
-        counts = Counter(WORD.findall(text.lower())) if text else None
+        counts = Counter(WORD.findall(text.lower())) if text and self.languages else None
         if not counts:
             return UNKNOWN, 0.0
-        if not self.languages:
-            return UNKNOWN, 0.0
-        total = np.zeros(len(self.languages))
+        total, found, times = np.zeros(len(self.languages)), [], []
         for word, n in counts.items():
-            total += n * self.word_score(word)
+            if (row := self.rows[0].get(word)) is None:
+                total += n * self.unseen_score(word)
+            else:
+                found.append(row)
+                times.append(n)
+        if found:
+            total += np.array(times) @ self.logs[0][found]
         best = int(np.argmax(total))
         return self.languages[best], float(1 / np.exp(np.minimum(total - total[best], 0)).sum())
 
 
-def fit_languages(labelled: DataFrame, sample_docs: int = 5_000, max_words: int = 50_000,
-                  max_grams: int = 50_000, longest: int = 4) -> LanguageModel:
+def fit_languages(labelled: DataFrame, sample_docs: int = 5_000, max_words: int = 30_000,
+                  max_grams: int = 20_000, longest: int = 4) -> LanguageModel:
     """Learn from rows ``(doc_id, text, lang)``; rows without text or language are left out.
 
     The model is fitted on a sample of about ``sample_docs`` documents, chosen
@@ -107,12 +111,13 @@ def fit_languages(labelled: DataFrame, sample_docs: int = 5_000, max_words: int
     kept_items = items.withColumn("r", F.row_number().over(top)).filter(
         F.col("r") <= max(max_words, max_grams)).filter(F.col("r") <= limit).select("n", "item", "by").toPandas()
     languages = sorted({lang for by in kept_items["by"] for lang in by})
-    tables: dict[int, dict[str, np.ndarray]] = {}
+    rows: dict[int, dict[str, int]] = {0: {}}
+    logs: dict[int, np.ndarray] = {}
     for n, part in kept_items.groupby("n"):
         times = np.array([[by.get(lang, 0) for lang in languages] for by in part["by"]], dtype=float)
-        logs = np.log((times + 0.5) / (times.sum(0) + 0.5 * len(times)))
-        tables[int(n)] = dict(zip(part["item"], logs))
-    return LanguageModel(languages, tables.pop(0, {}), tables)
+        logs[int(n)] = np.log((times + 0.5) / (times.sum(0) + 0.5 * len(times)))
+        rows[int(n)] = {item: i for i, item in enumerate(part["item"])}
+    return LanguageModel(languages, rows, logs)
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> Column:
@@ -123,4 +128,4 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text")
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang", "score"])
 
-    return predict(F.col(text))
+    return predict.asNondeterministic()(F.col(text))  # so that a filter on the result doesn't predict again

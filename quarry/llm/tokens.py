@@ -18,8 +18,8 @@ import numpy as np
 #: A space or line feed begins a new piece. Other white space next to them can change the split.
 _PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 _OTHER_SPACE = re.compile(r"[\t\x0b-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-#: Bytes of longer pieces are not kept, and so many pieces at most: about 200 MB a worker.
-_KEEP_CHARS, _KEEP = 40, 1_000_000
+#: A worker keeps the ids of the first pieces it sees, up to this length and number: about 120 MB.
+_KEEP_CHARS, _KEEP = 40, 600_000
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -55,12 +55,10 @@ def encoder(path: str) -> Callable[[str | None], np.ndarray]:
             return np.frombuffer(b"".join([known[p] for p in pieces]), dtype="<u4")
         except KeyError:
             new = [p for p in set(pieces) if p not in known]
-        if len(known) + len(new) > _KEEP:
-            known.clear()
-            new = list(set(pieces))
         fresh = dict(zip(new, ids(new)))
         out = b"".join([known[p] if p in known else fresh[p] for p in pieces])
-        known.update((p, b) for p, b in fresh.items() if len(p) <= _KEEP_CHARS)
+        if len(known) < _KEEP:
+            known.update((p, b) for p, b in fresh.items() if len(p) <= _KEEP_CHARS)
         return np.frombuffer(out, dtype="<u4")
 
     return encode
