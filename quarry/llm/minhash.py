@@ -163,12 +163,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, reg
     tried = banded.filter("id != a").select(F.col("a").alias("src"), F.col("id").alias("dst")).distinct()
     links = linked(tried).checkpoint()
     classes = connected_components(members, links).checkpoint()
-    placed = banded.select("band", "id").join(classes, "id")
+    sized = classes.join(items.select("id", F.length("items").alias("size")), "id")
+    placed = banded.select("band", "id").join(sized, "id")
     largest = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("band").agg(
         F.max_by("component", F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("classes"))
     open_bands = placed.join(largest.filter("classes > 1"), "band")
-    rest = open_bands.filter("component != main").select("band", F.col("id").alias("i"), F.col("component").alias("c"))
-    missing = rest.join(open_bands, "band").filter("c != component").select(
+    rest = open_bands.filter("component != main").select(
+        "band", F.col("id").alias("i"), F.col("component").alias("c"), F.col("size").alias("n"))
+    close = F.least("n", "size") >= threshold * F.greatest("n", "size")  # sets of other sizes can't be alike enough
+    missing = rest.join(open_bands, "band").filter((F.col("c") != F.col("component")) & close).select(
         F.least("i", "id").alias("src"), F.greatest("i", "id").alias("dst")).distinct().join(
         tried, ["src", "dst"], "left_anti")
     more = linked(missing).checkpoint()
