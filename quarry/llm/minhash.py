@@ -12,6 +12,10 @@ is expanded into all its pairs: first each document is held against the band's
 smallest id. What is linked then needs no more comparing, and only documents
 outside the band's largest class meet those of the other classes. This finds
 the same classes as comparing all pairs of a band.
+
+That second comparison first holds bitmaps of the sets against each other
+(Sandes et al., 2020). Two bitmaps never differ in more bits than their sets do in
+shingles, so pairs that differ in too many are no links and never leave the join.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ from quarry.operators.graph import connected_components
 from quarry.session import checkpoint_dir
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+#: 64-bit words of a set's bitmap. Sets far larger than its 1,024 bits are told apart by their shingles only.
+_BITMAP_WORDS = 16
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -102,6 +108,12 @@ def bands_of(texts: list[str | None], words: int, registers: int, rows: int) ->
     return [b if len(x) else b[:0] for b, (x, _) in zip(band.view(np.int64), found)]
 
 
+def parity_bitmap(items: np.ndarray) -> np.ndarray:
+    """A set of 32-bit hashes as ``_BITMAP_WORDS`` signed words; a bit is on if an odd number of items falls on it."""
+    bits = np.bincount(items % (64 * _BITMAP_WORDS), minlength=64 * _BITMAP_WORDS) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, registers: int = 64, rows: int = 4
                     ) -> DataFrame:
     """``(doc_id, class_id)``: documents of one class are linked by similarities of ``threshold`` or more.
@@ -135,11 +147,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, reg
                 part = batch.iloc[i:i + 256]
                 hashes, at = shingles(part["text"].tolist(), words)
                 short = (hashes >> np.uint64(32)).astype("<u4")
-                yield pd.DataFrame({"id": part["id"], "items": [np.unique(short[a:b]).tobytes()
-                                                                for a, b in zip(at, at[1:])]})
+                found = [np.unique(short[a:b]) for a, b in zip(at, at[1:])]
+                yield pd.DataFrame({"id": part["id"], "items": [x.tobytes() for x in found],
+                                    "size": [len(x) for x in found], "bitmap": [parity_bitmap(x) for x in found]})
 
     items = docs.select(F.col("doc_id").alias("id"), "text").join(members, "id", "left_semi").dropDuplicates(
-        ["id"]).mapInPandas(sets, "id bigint, items binary").checkpoint()
+        ["id"]).mapInPandas(sets, "id bigint, items binary, size int, bitmap array<bigint>").checkpoint()
 
     def linked(pairs: DataFrame) -> DataFrame:
         def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -163,14 +176,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, reg
     tried = banded.filter("id != a").select(F.col("a").alias("src"), F.col("id").alias("dst")).distinct()
     links = linked(tried).checkpoint()
     classes = connected_components(members, links).checkpoint()
-    sized = classes.join(items.select("id", F.length("items").alias("size")), "id")
+    sized = classes.join(items.select("id", "size", "bitmap"), "id")
     placed = banded.select("band", "id").join(sized, "id")
     largest = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("band").agg(
         F.max_by("component", F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("classes"))
     open_bands = placed.join(largest.filter("classes > 1"), "band")
     rest = open_bands.filter("component != main").select(
-        "band", F.col("id").alias("i"), F.col("component").alias("c"), F.col("size").alias("n"))
-    close = F.least("n", "size") >= threshold * F.greatest("n", "size")  # sets of other sizes can't be alike enough
+        "band", F.col("id").alias("i"), F.col("component").alias("c"), F.col("size").alias("n"), F.col("bitmap").alias("m"))
+    differing = sum(F.bit_count(F.col("m")[k].bitwiseXOR(F.col("bitmap")[k])) for k in range(_BITMAP_WORDS))
+    close = (F.least("n", "size") >= threshold * F.greatest("n", "size")) & (
+        differing * (1 + threshold) <= (F.col("n") + F.col("size")) * (1 - threshold) + 1e-6)
     missing = rest.join(open_bands, "band").filter((F.col("c") != F.col("component")) & close).select(
         F.least("i", "id").alias("src"), F.greatest("i", "id").alias("dst")).distinct().join(
         tried, ["src", "dst"], "left_anti")
