@@ -1,35 +1,30 @@
-"""Dialogue state tracking as a stateful stream: slots filled turn by turn, latest value winning.
+"""Dialogue state tracking on a stream: slots filled turn by turn, latest value winning.
 
-Slot values are found in user turns by case-insensitive patterns (Catalyst
-``regexp_extract``, JVM-side). Keyed state per conversation holds the slots
-filled so far and the last turn applied; each user turn emits the slots after
-it and the next required slot still missing, or ``complete``. Turns repeated
-or arriving after a later turn of the same conversation are not applied again.
+Slot values are found in user turns by patterns. Each user turn gives the slots
+filled after it and the next one still missing, or ``complete``; the turn after
+that starts with empty slots. Turns may arrive in any order and more than once.
 """
 
 from __future__ import annotations
 
-import json
 import os
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from quarry.session import scratch_path
-from quarry.streaming.runner import run_available, stream_table
+from quarry.streaming.runner import SnapshotTable, run_by_key, stream_table
 
 # Slot name and the pattern whose first group is the value, in the order they are asked for.
 DEFAULT_SLOTS = [
     ("name", r"(?i)\bmy name is ([a-z]+)"),
     ("email", r"(?i)([^\s@]+@[^\s@]+\.[a-z]+)"),
     ("date", r"(?i)\b(\d{4}-\d{2}-\d{2})\b"),
-    ("quantity", r"(?i)\b(\d+)\b"),
+    ("quantity", r"(?<![\w-])(\d+)(?![\w-])"),
 ]
 
-_STATE = T.StructType([T.StructField("last_turn", T.LongType()), T.StructField("slots", T.StringType())])
 _OUT = T.StructType([
     T.StructField("conv_id", T.LongType()), T.StructField("turn", T.LongType()),
     T.StructField("slots", T.MapType(T.StringType(), T.StringType())), T.StructField("next_slot", T.StringType()),
@@ -37,45 +32,43 @@ _OUT = T.StructType([
 
 
 def extracted(rows: DataFrame, slots=DEFAULT_SLOTS) -> DataFrame:
-    """User turns with ``found``: slot -> value for every slot pattern matching the text."""
-    user = rows.filter((F.lower(F.trim("role")) == "user") & F.col("turn").isNotNull())
-    pairs = [F.struct(F.lit(name).alias("k"), F.regexp_extract(F.coalesce("text", F.lit("")), pat, 1).alias("v"))
-             for name, pat in slots]
+    """User turns with ``found``: slot -> value for every slot pattern matching the text.
+
+    Of several texts for one turn the last in alphabetical order counts.
+    """
+    user = rows.filter((F.lower(F.trim("role")) == "user") & F.col("turn").isNotNull()).groupBy(
+        "conv_id", "turn").agg(F.coalesce(F.max("text"), F.lit("")).alias("text"))
+    pairs = [F.struct(F.lit(name).alias("k"), F.regexp_extract("text", pat, 1).alias("v")) for name, pat in slots]
     found = F.map_from_entries(F.filter(F.array(*pairs), lambda p: F.length(p["v"]) > 0))
     return user.select("conv_id", "turn", found.alias("found"))
 
 
-def _tracker(required: list[str]):
-    def fn(key, batches, state):
-        conv = key[0]
-        last, slots = (state.get[0], json.loads(state.get[1])) if state.exists else (-1, {})
-        rows = pd.concat(list(batches), ignore_index=True).sort_values("turn").drop_duplicates("turn")
-        out = []
-        for turn, found in zip(rows["turn"], rows["found"]):
-            turn = int(turn)
-            if turn <= last:
-                continue
-            for k, v in (dict(found) if found is not None else {}).items():
-                slots[k] = v
-            missing = [s for s in required if s not in slots]
-            out.append((conv, turn, dict(slots), missing[0] if missing else "complete"))
-            last = turn
-        state.update((last, json.dumps(slots)))
-        if out:
-            yield pd.DataFrame(out, columns=["conv_id", "turn", "slots", "next_slot"])
-    return fn
-
-
-def track_slots(spark: SparkSession, source: str, out: str, checkpoint: str, slots=DEFAULT_SLOTS) -> None:
-    rows = extracted(stream_table(spark, source), slots)
+def tracked_turns(rows: DataFrame, slots=DEFAULT_SLOTS) -> DataFrame:
+    """``(conv_id, turn, slots, next_slot)`` for every user turn of a table of turns."""
     required = [name for name, _ in slots]
-    tracked = rows.groupBy("conv_id").applyInPandasWithState(_tracker(required), _OUT, _STATE, "append",
-                                                             GroupStateTimeout.NoTimeout)
-    run_available(tracked.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+
+    def follow(turns: pd.DataFrame) -> pd.DataFrame:
+        turns, filled, out = turns.sort_values("turn"), {}, []
+        for found in turns["found"]:
+            filled = {**filled, **dict(found)}
+            missing = [name for name in required if name not in filled]
+            out.append((filled, missing[0] if missing else "complete"))
+            filled = filled if missing else {}
+        return turns[["conv_id", "turn"]].assign(slots=[x for x, _ in out], next_slot=[x for _, x in out])
+
+    return extracted(rows, slots).groupBy("conv_id").applyInPandas(follow, _OUT)
+
+
+def track_slots(spark: SparkSession, source: str, turns: str, tracked: str, checkpoint: str, slots=DEFAULT_SLOTS
+                ) -> SnapshotTable:
+    """Keep all turns under ``turns`` and what ``tracked_turns`` makes of them under ``tracked``."""
+    rows = stream_table(spark, source).select("conv_id", "turn", "role", "text")
+    return run_by_key(rows, "conv_id", lambda x: tracked_turns(x, slots), turns, tracked, checkpoint)
 
 
 def dialogue_slot_tracking(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     work = work or scratch_path(spark, "dialogue_slot_tracking")
-    out = os.path.join(work, "turns")
-    track_slots(spark, os.path.join(base, "conversations.parquet"), out, os.path.join(work, "checkpoint"))
-    return spark.read.schema(_OUT).parquet(out)
+    table = track_slots(spark, os.path.join(base, "conversations.parquet"), os.path.join(work, "turns"),
+                        os.path.join(work, "tracked"), os.path.join(work, "checkpoint"))
+    tracked = table.latest()
+    return spark.createDataFrame([], _OUT) if tracked is None else tracked

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from oracle import compare, spark_pdf
 from quarry.plans.taxi import apply_taxi_transform, fit_taxi_transform
 from quarry.sources.tables import read_table
+from quarry.streaming.dialogue import track_slots
 from quarry.streaming.jobs import (catalog_view, debounce_batch, debounce_stream, running_movie_stats,
                                    transform_trip_stream, upsert_quake_stream)
 from quarry.streaming.runner import SnapshotTable
@@ -100,35 +101,40 @@ def test_movie_stats_stream_counts_repeats_once(spark, data_root):
 
 
 def test_chime_stream_equals_batch_rule(spark, data_root):
-    base = os.path.join(data_root, "sf0.001")
-    files, src = _staged(os.path.join(base, "wake_scores.parquet"), 3)
+    """Steps come in reverse order and in part twice, and one that would fire never comes."""
+    scores = read_table(spark, os.path.join(data_root, "sf0.01"), "wake_scores")
+    gone = debounce_batch(scores).orderBy("clip_id", "step").first()
+    scores = scores.filter((F.col("clip_id") != gone["clip_id"]) | (F.col("step") != gone["step"]))
     work = tempfile.mkdtemp(prefix="chime-stream-")
-    out, ckpt = os.path.join(work, "fires"), os.path.join(work, "ckpt")
-    _publish(files, src, 1)
-    debounce_stream(spark, src, out, ckpt)
-    _publish(files, src, 3)
-    debounce_stream(spark, src, out, ckpt)
-    got = sorted((r["clip_id"], r["step"]) for r in spark.read.parquet(out).collect())
-    want = sorted((r["clip_id"], r["step"]) for r in debounce_batch(read_table(spark, base, "wake_scores")).collect())
-    assert got == want and len(got) == len(set(got))
-
-
-def test_slot_tracking_latest_value_wins(spark):
-    from quarry.streaming.dialogue import track_slots
-
+    scores.orderBy(F.desc("step")).coalesce(1).write.parquet(os.path.join(work, "scores"))
+    part = next(f for f in os.listdir(os.path.join(work, "scores")) if f.endswith(".parquet"))
+    files, src = _staged(os.path.join(work, "scores", part), 3)
+    again = os.path.join(os.path.dirname(files[0]), "part-9.parquet")
+    pq.write_table(pq.read_table(files[0]), again)
+    for upto in (1, 4):
+        _publish([*files, again], src, upto)
+        table = debounce_stream(spark, src, os.path.join(work, "steps"), os.path.join(work, "fires"),
+                                os.path.join(work, "checkpoint"))
+    got = sorted((r["clip_id"], r["step"]) for r in table.latest().collect())
+    want = sorted((r["clip_id"], r["step"]) for r in debounce_batch(scores).collect())
+    assert got == want and len(got) == len(set(got)) and got
+
+
+def test_slot_tracking_in_any_order(spark):
+    """A late turn changes the slots of those after it, and a completed dialogue starts anew."""
     # Made-up conversation turns.
-    rows = [(1, 0, "user", "hi, my name is Ana"), (1, 1, "assistant", "hello"), (1, 2, "user", "order 3 items"),
-            (1, 3, "user", "make it 5, mail ana@example.org on 2025-03-01"), (1, 3, "user", "make it 5, mail ana@example.org on 2025-03-01"),
-            (2, 0, "user", "nothing useful")]
-    src = tempfile.mkdtemp(prefix="conv-src-")
-    spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").coalesce(1) \
-        .write.mode("overwrite").parquet(os.path.join(src, "conversations"))
-    work = tempfile.mkdtemp(prefix="conv-work-")
-    track_slots(spark, os.path.join(src, "conversations"), os.path.join(work, "out"), os.path.join(work, "ckpt"))
-    got = {(r["conv_id"], r["turn"]): (dict(r["slots"]), r["next_slot"])
-           for r in spark.read.parquet(os.path.join(work, "out")).collect()}
-    assert got[(1, 0)] == ({"name": "Ana"}, "email")
-    assert got[(1, 2)][0]["quantity"] == "3"
-    assert got[(1, 3)] == ({"name": "Ana", "quantity": "5", "email": "ana@example.org", "date": "2025-03-01"},
-                           "complete")
-    assert got[(2, 0)] == ({}, "name") and len(got) == 4
+    early = [(1, 0, "user", "hi, my name is Ana"), (1, 1, "assistant", "hello"),
+             (1, 3, "user", "mail ana@example.org on 2025-03-01"), (2, 0, "user", "nothing useful")]
+    late = [(1, 2, "user", "order 3 items"), (1, 3, "user", "mail ana@example.org on 2025-03-01"),
+            (1, 4, "user", "another 5, please"), (2, 1, None, None)]
+    src, work = tempfile.mkdtemp(prefix="conv-src-"), tempfile.mkdtemp(prefix="conv-work-")
+    for rows in (early, late):
+        spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").coalesce(1).write.mode(
+            "append").parquet(os.path.join(src, "conversations"))
+        table = track_slots(spark, os.path.join(src, "conversations"), *(
+            os.path.join(work, x) for x in ("turns", "tracked", "checkpoint")))
+    got = {(r["conv_id"], r["turn"]): (dict(r["slots"]), r["next_slot"]) for r in table.latest().collect()}
+    assert got == {
+        (1, 0): ({"name": "Ana"}, "email"), (1, 2): ({"name": "Ana", "quantity": "3"}, "email"),
+        (1, 3): ({"name": "Ana", "quantity": "3", "email": "ana@example.org", "date": "2025-03-01"}, "complete"),
+        (1, 4): ({"quantity": "5"}, "name"), (2, 0): ({}, "name")}
