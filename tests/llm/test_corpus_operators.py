@@ -11,7 +11,7 @@ from quarry.llm.curve_neighbours import hilbert_keys, nearest_neighbours
 from quarry.llm.html_text import extract_text, html_text
 from quarry.llm.language_id import fit_languages, predict_languages
 from quarry.llm.line_dedup import drop_repeated_lines
-from quarry.llm.minhash import near_duplicates
+from quarry.llm.minhash import near_duplicates, parity_bitmap
 from quarry.llm.token_files import TokenFileReader, TokenFileWriter, read_token_files, write_token_files
 from quarry.llm.tokens import encoder, tokenizer_file
 from quarry.llm.url_filter import judge_urls
@@ -142,3 +142,13 @@ def test_neighbours_and_their_ties(spark):
     assert hits >= 0.9 * total and {r["query_id"] for r in got} == set(range(0, 900, 50))
     assert [r["vec_id"] for r in got if r["query_id"] == 100] == [101, 102, 103, 104, 105]
     assert nearest_neighbours(df.filter("false"), df).count() == 0
+
+
+def test_bitmaps_differ_in_no_more_bits_than_sets_in_items():
+    rng = np.random.default_rng(5)
+    for size in (0, 1, 40, 150, 5000):
+        a = np.unique(rng.integers(0, 1 << 32, size, dtype=np.uint32))
+        b = np.unique(np.concatenate([a[size // 10:], rng.integers(0, 1 << 32, size // 10, dtype=np.uint32)]))
+        differing = np.bitwise_count((parity_bitmap(a) ^ parity_bitmap(b)).view(np.uint64)).sum()
+        assert differing <= len(np.setxor1d(a, b))
+        assert not (parity_bitmap(a) ^ parity_bitmap(a)).any()
