@@ -30,17 +30,27 @@ def grams(word: str, n: int) -> list[str]:
 
 @dataclass
 class LanguageModel:
-    """Log frequencies per language. Words have length 0, character n-grams theirs.
+    """How much more likely each language makes an item than a language that never showed it, as logarithms.
 
-    ``rows`` has, by length, the row of each item in the matrix ``logs`` of the
-    same length, with a column per language.
+    ``rows`` numbers the items by length: words have length 0, character n-grams
+    theirs. Item ``i`` was seen in the languages ``langs[starts[i]:starts[i + 1]]``
+    and adds the ``gains`` at the same places; to all other languages it adds nothing.
     """
 
     languages: list[str]
     rows: dict[int, dict[str, int]]
-    logs: dict[int, np.ndarray]
+    starts: np.ndarray
+    langs: np.ndarray
+    gains: np.ndarray
     _seen: dict[str, np.ndarray] = field(default_factory=dict, repr=False)
 
+    def total(self, found: list[int], times: list[int]) -> np.ndarray:
+        """What items add to each language, each as often as ``times`` says."""
+        first, end = self.starts[found], self.starts[np.add(found, 1)]
+        n = end - first
+        at = np.repeat(end - np.cumsum(n), n) + np.arange(n.sum())
+        return np.bincount(self.langs[at], self.gains[at] * np.repeat(times, n), len(self.languages))
+
     def unseen_score(self, word: str) -> np.ndarray:
         """The mean over the longest known n-grams; zeros for a word of unknown letters only."""
         if (known := self._seen.get(word)) is not None:
@@ -49,7 +59,7 @@ class LanguageModel:
         for n in sorted(self.rows, reverse=True)[:-1]:
             found = [row for g in grams(word, n) if (row := self.rows[n].get(g)) is not None]
             if found:
-                score = self.logs[n][found].sum(0) / len(found)
+                score = self.total(found, [1] * len(found)) / len(found)
                 break
         if len(self._seen) < 50_000:
             self._seen[word] = score
@@ -71,32 +81,37 @@ class LanguageModel:
                 found.append(row)
                 times.append(n)
         if found:
-            total += np.array(times) @ self.logs[0][found]
+            total += self.total(found, times)
         best = int(np.argmax(total))
         return self.languages[best], float(1 / np.exp(np.minimum(total - total[best], 0)).sum())
 
 
-def fit_languages(labelled: DataFrame, sample_docs: int = 5_000, max_words: int = 30_000,
-                  max_grams: int = 20_000, longest: int = 4) -> LanguageModel:
+def fit_languages(labelled: DataFrame, sample_docs: int = 5_000, max_words: int = 50_000,
+                  max_grams: int = 50_000, longest: int = 4) -> LanguageModel:
     """Learn from rows ``(doc_id, text, lang)``; rows without text or language are left out.
 
-    The model is fitted on a sample of about ``sample_docs`` documents, chosen
-    by a hash of their id, and keeps the ``max_words`` most frequent words and
-    the ``max_grams`` most frequent n-grams of each length from 1 to
-    ``longest``. These bounds fix its size, however large the table is.
+    Every language is learnt from a sample of about ``sample_docs`` of its own
+    documents, chosen by a hash, or from all if it has fewer. The model keeps
+    each language's ``max_words`` most frequent words and ``max_grams`` most
+    frequent n-grams of each length from 1 to ``longest``. So its size depends
+    on the number of languages only, and a rare language is known as well as
+    its documents allow, however large the others are.
     """
     rows = labelled.filter(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    total = rows.count()
     buckets = 1 << 20
-    kept = min(buckets, -(-sample_docs * buckets // max(total, 1)))
-    sample = rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(buckets)) < kept).select("text", "lang")
+    shares = rows.groupBy("lang").agg(F.ceil(F.lit(sample_docs * buckets) / F.count(F.lit(1))).alias("kept"))
+    sample = rows.join(F.broadcast(shares), "lang").filter(
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(buckets)) < F.col("kept")).select("text", "lang")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found: dict[tuple[str, int, str], int] = Counter()
-            for text, lang in zip(batch["text"], batch["lang"]):
-                for word, times in Counter(WORD.findall(text.lower())).items():
-                    found[lang, 0, word] += times
+            for lang, texts in batch.groupby("lang")["text"]:
+                words: dict[str, int] = Counter()
+                for text in texts:
+                    words.update(WORD.findall(text.lower()))
+                for word, times in words.items():
+                    found[lang, 0, word] = times
                     for n in range(1, longest + 1):
                         for gram in grams(word, n):
                             found[lang, n, gram] += times
@@ -104,20 +119,20 @@ def fit_languages(labelled: DataFrame, sample_docs: int = 5_000, max_words: int
 
     counts = sample.mapInPandas(count, "lang string, n int, item string, times bigint").groupBy("n", "item", "lang").agg(
         F.sum("times").alias("times"))
-    items = counts.groupBy("n", "item").agg(F.map_from_entries(F.collect_list(F.struct("lang", "times"))).alias("by"),
-                                            F.sum("times").alias("all"))
-    limit = F.when(F.col("n") == 0, max_words).otherwise(max_grams)
-    top = Window.partitionBy("n").orderBy(F.desc("all"), "item")
-    kept_items = items.withColumn("r", F.row_number().over(top)).filter(
-        F.col("r") <= max(max_words, max_grams)).filter(F.col("r") <= limit).select("n", "item", "by").toPandas()
-    languages = sorted({lang for by in kept_items["by"] for lang in by})
-    rows: dict[int, dict[str, int]] = {0: {}}
-    logs: dict[int, np.ndarray] = {}
-    for n, part in kept_items.groupby("n"):
-        times = np.array([[by.get(lang, 0) for lang in languages] for by in part["by"]], dtype=float)
-        logs[int(n)] = np.log((times + 0.5) / (times.sum(0) + 0.5 * len(times)))
-        rows[int(n)] = {item: i for i, item in enumerate(part["item"])}
-    return LanguageModel(languages, rows, logs)
+    place = F.row_number().over(Window.partitionBy("n", "lang").orderBy(F.desc("times"), "item"))
+    best = F.min("place").over(Window.partitionBy("n", "item"))
+    kept = counts.withColumn("place", place).withColumn("best", best).filter(
+        F.col("best") <= F.when(F.col("n") == 0, max_words).otherwise(max_grams)).select(
+        "n", "item", "lang", "times").toPandas().sort_values(["n", "item", "lang"], ignore_index=True)
+    languages = sorted(kept["lang"].unique())
+    new = ~kept.duplicated(["n", "item"])
+    starts = np.append(np.flatnonzero(new), len(kept))
+    items = kept.loc[new, ["n", "item"]].reset_index(drop=True)
+    totals = kept.groupby(["n", "lang"])["times"].transform("sum")
+    floor = 0.5 / totals.groupby(kept["n"]).transform("max")  # one for all languages, so that none gains by being rare
+    return LanguageModel(languages, {0: {}} | {int(n): dict(zip(part["item"], part.index)) for n, part in items.groupby("n")},
+                         starts, np.searchsorted(languages, kept["lang"].to_numpy(str)) if languages else np.empty(0, int),
+                         np.log1p(kept["times"] / totals / floor).to_numpy(float))
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> Column:

@@ -123,6 +123,16 @@ def test_languages_of_held_out_texts(spark):
     assert df.select(predict_languages(df, empty).alias("p")).select("p.lang").distinct().first()[0] == "und"
 
 
+def test_rare_languages_are_learnt(spark):
+    parts = {"aa": ["ba", "lo", "mi", "ta"], "bb": ["kut", "sch", "erz"]}
+    made = [(" ".join("".join(RNG.choices(parts[lang], k=3)) for _ in range(9)), lang)
+            for lang in ["aa"] * 1500 + ["bb"] * 4]
+    df = spark.createDataFrame([(i, t, lang) for i, (t, lang) in enumerate(made)], "doc_id long, text string, lang string")
+    model = fit_languages(df, sample_docs=20, max_words=10, max_grams=10)
+    assert model.languages == ["aa", "bb"]
+    assert all(model.predict(text)[0] == lang for text, lang in made)
+
+
 def test_neighbours_and_their_ties(spark):
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 2), -1).reshape(-1, 2)
     path = cells[np.argsort(hilbert_keys(cells, 3))]
