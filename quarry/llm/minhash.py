@@ -94,18 +94,31 @@ def prob_minhash(items: np.ndarray, weights: np.ndarray, owner: np.ndarray, sets
 
 
 def bands_of(texts: list[str | None], words: int, registers: int, rows: int) -> list[np.ndarray]:
-    """One hash per band of ``rows`` registers for each text; none for a text without words."""
+    """Hashes of the bands of ``rows`` registers for each text; none for a text without words.
+
+    A text has the bands of its plain set of shingles, whose registers agree as
+    often as the sets are similar. One that repeats shingles also has those of
+    the set weighted by ``1 + log(count)``.
+    """
     hashes, at = shingles(texts, words)
     found = [np.unique(hashes[a:b], return_counts=True) for a, b in zip(at, at[1:])]
-    owner = np.repeat(np.arange(len(texts)), [len(x) for x, _ in found])
-    if not len(owner):
-        return [np.empty(0, np.int64)] * len(texts)
-    weights = 1 + np.log(np.concatenate([n for _, n in found]))
-    signature = prob_minhash(np.concatenate([x for x, _ in found]), weights, owner, len(texts), registers)
-    band = np.zeros((len(texts), registers // rows), dtype=np.uint64) + np.arange(registers // rows, dtype=np.uint64)
-    for r in range(rows):
-        band = _mix(band * _STEP + signature[:, r::rows])
-    return [b if len(x) else b[:0] for b, (x, _) in zip(band.view(np.int64), found)]
+
+    def bands(chosen: list[int], weigh: bool) -> np.ndarray:
+        owner = np.repeat(np.arange(len(chosen)), [len(found[i][0]) for i in chosen])
+        counts = np.concatenate([found[i][1] for i in chosen])
+        signature = prob_minhash(np.concatenate([found[i][0] for i in chosen]), 1 + np.log(counts) if weigh else np.ones(len(counts)),
+                                 owner, len(chosen), registers)
+        band = np.zeros((len(chosen), registers // rows), dtype=np.uint64) + np.arange(registers // rows, dtype=np.uint64)
+        for r in range(rows):
+            band = _mix(band * _STEP + signature[:, r::rows])
+        return band.view(np.int64)
+
+    out = [np.empty(0, np.int64)] * len(texts)
+    for weigh in (False, True):
+        chosen = [i for i, (_, n) in enumerate(found) if len(n) and (not weigh or n.max() > 1)]
+        for i, band in zip(chosen, bands(chosen, weigh) if chosen else []):
+            out[i] = np.union1d(out[i], band)
+    return out
 
 
 def parity_bitmap(items: np.ndarray) -> np.ndarray:
@@ -121,7 +134,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, reg
     The class id is the smallest ``doc_id`` of the class. Equal texts, empty
     ones included, are of one class; a document with null text is alone in its
     own. Repeated rows stay repeated. With 16 bands of 4 registers, a pair at
-    0.8 is missed with a probability of 0.0002, a more similar one less often.
+    0.8 is missed with a probability of 0.0002, a more similar one less often,
+    however often either text repeats a passage.
     """
     checkpoint_dir(docs.sparkSession)
 

@@ -45,6 +45,15 @@ def test_classes_match_all_pairs(spark):
     assert near_duplicates(docs.filter("false")).count() == 0
 
 
+def test_a_passage_repeated_within_one_text_hides_no_link(spark):
+    rows = []
+    for i in range(0, 40, 2):  # 200 shingles, and 44 more that occur up to 100 times: similarity 0.82
+        base = [f"b{i}-{k}" for k in range(204)]
+        rows += [(i, " ".join(base)), (i + 1, " ".join(base + [f"p{i}-{k}" for k in range(40)] * 100))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert dict(near_duplicates(docs).collect()) == {i: i - i % 2 for i in range(40)}
+
+
 def test_later_copies_of_lines_go(spark):
     long, short = [" ".join(words(12)) for _ in range(8)], [" ".join(words(3)) for _ in range(9)]
     docs = {1: [long[0], short[0], long[1]], 2: [long[2], " " + long[0] + " ", short[0]], 3: short, 4: [long[3], *short, long[3]],
