@@ -1,4 +1,7 @@
-"""Delete runs of lines that occurred before, found by winnowing over line hashes.
+"""Delete runs of lines and sentences that occurred before, found by winnowing over their hashes.
+
+Winnowing runs twice, over lines and over the sentences within them, so that a
+passage is found inside longer lines too. What follows holds for both.
 
 A gram is the shortest run of lines from a given line on that holds
 ``gram_words`` words. Of the grams that begin within one window (the shortest
@@ -8,9 +11,10 @@ gram and window need always is a fingerprint in every document, and so is some
 gram of every repeated run with as many words as both together.
 
 Each fingerprint is joined with its first occurrence in the order of
-``(doc_id, line)``, and the match extends both ways over equal lines. The later
-run is deleted. A deleted line always has an equal earlier one, and so the first
-copy of every line stays.
+``(doc_id, sentence)``, and the match extends both ways over equal sentences. The
+later run is deleted. A deleted sentence always has an equal earlier one, and so
+the first copy of every sentence stays. Of a passage that begins or ends within a
+sentence, that sentence stays.
 """
 
 from __future__ import annotations
@@ -19,12 +23,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.session import checkpoint_dir
 
 
+#: Where a line is cut into sentences: behind their end marks, before white space that more text follows.
+SENTENCE_END = r"(?<=[.!?])(?=\s+\S)|(?<=[\u3002\uff01\uff1f])(?=\s*\S)"
+
+
+def sentences(line: Column) -> Column:
+    """The sentences of a line; joined they give the line."""
+    return F.split(line, SENTENCE_END)
+
+
 def _reach(words: np.ndarray, least: int) -> np.ndarray:
     """For each line, one past the last line of the shortest run with ``least`` words; 0 if the text ends first."""
     upto = np.concatenate([[0], np.cumsum(words)])
@@ -68,22 +81,34 @@ def extend_matches(own: np.ndarray, other: np.ndarray, seeds: list[tuple[int, in
 
 
 def repeated_lines(docs: DataFrame, gram_words: int = 10, window_words: int = 10) -> DataFrame:
-    """``(doc_id, repeated)`` for documents with repeated runs; ``repeated`` has a flag for each line.
+    """``(doc_id, repeated)`` for documents with repeated runs; ``repeated`` has a list for each line, with a flag for each sentence.
 
-    Lines end at line feeds and are equal if they are so without the white
-    space around them. Repeated rows with one ``doc_id`` count as one document.
+    Lines end at line feeds. Lines and sentences are equal if they are so without
+    the white space around them. Repeated rows with one ``doc_id`` count as one document.
     """
     checkpoint_dir(docs.sparkSession)
     split = F.split(F.col("text"), "\n")
+
+    def hashed(parts: Column) -> Column:
+        return F.transform(parts, lambda x: F.xxhash64(F.regexp_replace(x, r"^\s+|\s+$", "")))
+
     lines = docs.filter("text is not null").select(
-        "doc_id", F.transform(split, lambda x: F.xxhash64(F.regexp_replace(x, r"^\s+|\s+$", ""))).alias("hashes"),
-        F.transform(split, lambda x: F.regexp_count(x, F.lit(r"\S+"))).alias("words")).dropDuplicates(
+        "doc_id", hashed(split).alias("line_hashes"), F.transform(split, sentences).alias("parts")).select(
+        "doc_id", "line_hashes", F.transform("parts", F.size).alias("sizes"), F.flatten("parts").alias("parts")).select(
+        "doc_id", "line_hashes", "sizes", hashed(F.col("parts")).alias("hashes"),
+        F.transform("parts", lambda x: F.regexp_count(x, F.lit(r"\S+"))).alias("words")).dropDuplicates(
         ["doc_id"]).checkpoint()
 
     def prints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(doc, gram, line) for doc, hashes, words in zip(batch["doc_id"], batch["hashes"], batch["words"])
-                    for gram, line in line_fingerprints(hashes, words, gram_words, window_words)]
+            rows = []
+            for doc, whole, sizes, hashes, words in batch.itertuples(index=False, name=None):
+                chosen = set(line_fingerprints(hashes, words, gram_words, window_words))
+                if len(whole) < len(hashes):
+                    begin = np.cumsum(sizes) - sizes
+                    chosen.update((gram, int(begin[line])) for gram, line in line_fingerprints(
+                        whole, np.add.reduceat(words, begin), gram_words, window_words))
+                rows += [(doc, gram, at) for gram, at in chosen]
             yield pd.DataFrame(rows, columns=["doc_id", "gram", "line"])
 
     found = lines.mapInPandas(prints, "doc_id bigint, gram bigint, line int").checkpoint()
@@ -96,36 +121,42 @@ def repeated_lines(docs: DataFrame, gram_words: int = 10, window_words: int = 10
 
     def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(doc, first, end, len(own)) for doc, own, other, pairs in
+            rows = [(doc, first, end) for doc, own, other, pairs in
                     zip(batch["doc_id"], batch["hashes"], batch["other"], batch["seeds"])
                     for first, end in extend_matches(own, other, [(p["line"], p["at"]) for p in pairs])]
-            yield pd.DataFrame(rows, columns=["doc_id", "first", "end", "lines"])
+            yield pd.DataFrame(rows, columns=["doc_id", "first", "end"])
 
-    runs = both.mapInPandas(extend, "doc_id bigint, first int, end int, lines int").groupBy("doc_id", "lines").agg(
+    runs = both.mapInPandas(extend, "doc_id bigint, first int, end int").groupBy("doc_id").agg(
         F.collect_list(F.struct("first", "end")).alias("runs"))
 
-    @F.pandas_udf("array<boolean>")
-    def flags(lines: pd.Series, runs: pd.Series) -> pd.Series:
+    @F.pandas_udf("array<array<boolean>>")
+    def flags(sizes: pd.Series, runs: pd.Series) -> pd.Series:
         out = []
-        for n, spans in zip(lines, runs):
-            edge = np.zeros(n + 1, dtype=int)
+        for n, spans in zip(sizes, runs):
+            edge = np.zeros(n.sum() + 1, dtype=int)
             for span in spans:
                 edge[span["first"]] += 1
                 edge[span["end"]] -= 1
-            out.append(np.cumsum(edge[:-1]) > 0)
+            out.append([x.tolist() for x in np.split(np.cumsum(edge[:-1]) > 0, np.cumsum(n)[:-1])])
         return pd.Series(out)
 
-    return runs.select("doc_id", flags("lines", "runs").alias("repeated"))
+    return runs.join(lines.select("doc_id", "sizes"), "doc_id").select("doc_id", flags("sizes", "runs").alias("repeated"))
 
 
 def drop_repeated_lines(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with repeated runs cut out of ``text``, and ``removed_lines``, the number of lines cut.
+    """``docs`` with repeated runs cut out of ``text``, and ``removed_lines``, the number of lines cut in whole or part.
 
     A text that only repeats earlier ones becomes empty; a null text stays null.
     """
     flags = repeated_lines(docs, **options).withColumnRenamed("repeated", "__repeated")
-    kept = F.filter(F.split(F.col("text"), "\n"), lambda x, i: ~F.get(F.col("__repeated"), i))
+
+    def rest(line: Column, repeated: Column) -> Column:
+        """What stays of a line; null if nothing does."""
+        some = F.array_join(F.filter(sentences(line), lambda x, i: ~F.get(repeated, i)), "")
+        return F.when(~F.exists(repeated, lambda x: x), line).when(F.exists(repeated, lambda x: ~x), some)
+
+    kept = F.zip_with(F.split(F.col("text"), "\n"), F.col("__repeated"), rest)
     return docs.join(flags, "doc_id", "left").select(
         *(F.when(F.col("__repeated").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text")
           if c == "text" else F.col(c) for c in docs.columns),
-        F.coalesce(F.size(F.filter("__repeated", lambda x: x)), F.lit(0)).alias("removed_lines"))
+        F.coalesce(F.size(F.filter("__repeated", lambda x: F.exists(x, lambda y: y))), F.lit(0)).alias("removed_lines"))

@@ -65,6 +65,21 @@ def test_later_copies_of_lines_go(spark):
     assert got[6] == ("\n".join(docs[6]), 0) and got[7] == (None, 0) and got[8] == ("", 0)
 
 
+def test_later_copies_of_passages_within_lines_go(spark):
+    def said(n):
+        return " ".join(words(n)) + "."
+
+    passage, own = " ".join(said(9) for _ in range(7)), [said(8) for _ in range(4)]
+    texts = [f"{own[0]} {passage} {own[1]}", f"first\n{own[2]} {passage} {own[3]}\nlast", " ".join(own[:1] * 2)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in drop_repeated_lines(df).collect()}
+    assert got == {0: (texts[0], 0), 1: (f"first\n{own[2]} {own[3]}\nlast", 1), 2: (texts[2], 0)}
+    two = f"{said(6)} {said(6)}"  # a whole line is found by itself, whatever follows its sentences
+    pairs = [(i, f"{said(3)}\n{two}\n{said(30)}") for i in range(12)]
+    cut = drop_repeated_lines(spark.createDataFrame(pairs, "doc_id long, text string"))
+    assert {r["removed_lines"] for r in cut.filter("doc_id > 0").collect()} == {1}
+
+
 def test_token_files_round_trip(spark):
     out = io.BytesIO()
     writer, want = TokenFileWriter(out, frame_ids=50), {}
