@@ -85,17 +85,23 @@ def _nearest(group: pd.DataFrame, k: int) -> pd.DataFrame:
     vectors = np.stack(group["v"].to_numpy()).astype(float)
     ids = group["id"].to_numpy()
     rows, row_ids, out = vectors[~asks], ids[~asks], []
+    known = set(row_ids.tolist())
     if len(rows):
         norms = (rows ** 2).sum(1)
         for query, query_id in zip(vectors[asks], ids[asks]):
             rough = norms - 2 * (rows @ query)
             rough[row_ids == query_id] = np.inf
-            n = min(k, len(rows)) - 1
+            n, wanted = min(k, len(rows)), min(k, len(known) - (query_id in known))
             slack = 1e-9 * (norms.max() + query @ query)
-            near = np.flatnonzero(rough <= np.partition(rough, n)[n] + slack)
-            near = near[row_ids[near] != query_id]
+            while True:  # an id with several vectors takes one place only, so more rows may be needed
+                near = np.flatnonzero(rough <= np.partition(rough, n - 1)[n - 1] + slack)
+                near = near[row_ids[near] != query_id]
+                if n == len(rows) or len(np.unique(row_ids[near])) >= wanted:
+                    break
+                n = min(2 * n, len(rows))
             exact = np.sqrt(((rows[near] - query) ** 2).sum(1))
-            best = np.lexsort((row_ids[near], exact))[:k]
+            best = np.lexsort((row_ids[near], exact))
+            best = best[np.sort(np.unique(row_ids[near][best], return_index=True)[1])[:k]]
             out.append(pd.DataFrame({"query_id": query_id, "vec_id": row_ids[near][best], "score": exact[best]}))
     return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
@@ -111,9 +117,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, curv
     searched whole. Window borders come from a sample of about ``sample_rows``
     vectors; every vector is indexed. Of equal vectors only the ``k + 1`` with
     the smallest ids can be among the nearest, and so only they are searched.
+    Repeated rows count once, and an id with several vectors by its nearest.
     """
     ok = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
-    usable = vectors.filter("embedding is not null").filter(ok).select("vec_id", "embedding")
+    usable = vectors.filter("embedding is not null").filter(ok).select("vec_id", "embedding").dropDuplicates()
     width, total = usable.agg(F.mode(F.size("embedding"), True), F.count(F.lit(1))).first()
     schema = "query_id bigint, vec_id bigint, score double"
     if not total:

@@ -178,6 +178,16 @@ def test_neighbours_and_their_ties(spark):
     assert nearest_neighbours(df.filter("false"), df).count() == 0
 
 
+def test_repeated_rows_take_no_places_of_other_neighbours(spark):
+    rng = np.random.default_rng(9)
+    data = rng.normal(size=(60, 4))
+    rows = [(i, v.tolist()) for i, v in enumerate(data)] * 2 + [(70, (data[0] + 0.001 * j).tolist()) for j in range(1, 30)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest_neighbours(df, df.filter("vec_id = 0"), k=10).orderBy("rank").collect()
+    want = np.argsort(((data - data[0]) ** 2).sum(1))[1:10].tolist()
+    assert [r["vec_id"] for r in got] == [70, *want]
+
+
 def test_bitmaps_differ_in_no_more_bits_than_sets_in_items():
     rng = np.random.default_rng(5)
     for size in (0, 1, 40, 150, 5000):
