@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.alignment import align_tokenizers
 from quarry.llm.curve_neighbours import nearest_neighbours
+from quarry.llm.exact_dedup import group_equal_texts
+from quarry.llm.fill_in_middle import fill_in_middle, original_text
 from quarry.llm.fingerprints import fingerprint_hashes, fingerprint_text, likeness, winnow, with_next
 from quarry.llm.html_text import extract_text
 from quarry.llm.language_id import fit_languages, predict_languages
@@ -91,3 +94,20 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     model = fit_languages(docs.filter(~F.col("held_out")))
     return docs.withColumn("p", predict_languages(docs, model)).select(
         "doc_id", "held_out", F.col("p.lang").alias("lang_pred"), F.col("p.score").alias("score"))
+
+
+def equal_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Which document stays of every group whose texts are equal but for the case of A to Z."""
+    return group_equal_texts(read_table(spark, base, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every document, and how common the matches are."""
+    return align_tokenizers(read_table(spark, base, "documents"))[0]
+
+
+def middle_last_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document arranged for fill-in-the-middle training, with a check that the arrangement can be undone."""
+    docs = fill_in_middle(read_table(spark, base, "documents"))
+    original = original_text(F.col("output"), F.col("form"))
+    return docs.withColumn("restored_sha256", F.sha2(original, 256)).drop("output")

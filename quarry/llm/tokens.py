@@ -16,8 +16,8 @@ from collections.abc import Callable
 import numpy as np
 
 #: A space or line feed begins a new piece. Other white space next to them can change the split.
-_PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-_OTHER_SPACE = re.compile(r"[\t\x0b-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
+OTHER_SPACE = re.compile(r"[\t\x0b-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 #: A worker keeps the ids of the first pieces it sees, up to this length and number: about 120 MB.
 _KEEP_CHARS, _KEEP = 40, 600_000
 
@@ -48,9 +48,9 @@ def encoder(path: str) -> Callable[[str | None], np.ndarray]:
     def encode(text: str | None) -> np.ndarray:
         if not text:
             return np.empty(0, dtype="<u4")
-        if _OTHER_SPACE.search(text):
+        if OTHER_SPACE.search(text):
             return np.frombuffer(ids([text])[0], dtype="<u4")
-        pieces = _PIECE.findall(text)
+        pieces = PIECE.findall(text)
         try:
             return np.frombuffer(b"".join([known[p] for p in pieces]), dtype="<u4")
         except KeyError:
