@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from quarry.session import scratch_path
 
 #: Bytes of text that one hash table may hold.
-TABLE_BYTES = 96 << 20
+TABLE_BYTES = 48 << 20
 _BATCH_BYTES = 8 << 20
 
 
@@ -102,8 +102,8 @@ def _group_own(limit: int):
                     yield first, best[1] if best[0] else None, best[2], copies, digest, content
 
             for batch in batches:
-                for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                    content = (text or b"").lower()  # of bytes, this changes A to Z only
+                for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                    content = (text.as_py() or b"").lower()  # of bytes, this changes A to Z only
                     at = table.number(content)
                     if at is None:
                         yield from close()
@@ -128,8 +128,8 @@ def _group_bucket(limit: int):
         def rows() -> Iterator[tuple]:
             table, groups = ContentTable(limit), []
             for batch in batches:
-                for member, doc, row, copies, content in zip(*(c.to_pylist() for c in batch.columns)):
-                    at = table.number(content)
+                for member, doc, row, copies, text in zip(*(c.to_pylist() for c in batch.columns[:4]), batch.column(4)):
+                    at = table.number(content := text.as_py())
                     if at is None:
                         yield member, doc, row, copies, None, content
                         continue
