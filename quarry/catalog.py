@@ -6,7 +6,8 @@ needs from ``tables_dir`` and returns a DataFrame.
 
 from __future__ import annotations
 
-from quarry.plans import cards, code, detection, documents, email, embeddings, fare, graph, movies, quakes, taxi, wake, weather, workflow
+from quarry.plans import (alarms, cards, chat, code, detection, documents, email, embeddings, fare, graph, images, movies, profiles,
+                          quakes, recordings, retrieval, spam_search, taxi, wake, weather, workflow)
 from quarry.streaming import dialogue
 from quarry.streaming import jobs as streams
 
@@ -111,6 +112,22 @@ JOBS = {
     "embedding_class_moments": embeddings.embedding_class_moments,
     "embedding_uniform_quantize": embeddings.embedding_uniform_quantize,
     "embedding_classifier_compare": embeddings.embedding_classifier_compare,
-    "model_batch_score": embeddings.model_batch_score,
     "frozen_encoder_head": embeddings.frozen_encoder_head,
+    "retrieval_expert_answers": retrieval.retrieval_expert_answers,
+    "spam_svm_search": spam_search.spam_svm_search,
+    "pollution_alarm_ensembles": alarms.pollution_alarm_ensembles,
+    "chat_slot_values": chat.chat_slot_values,
+    "chat_birth_periods": chat.chat_birth_periods,
+    "document_token_sequences": documents.document_token_sequences,
+    "weather_seasonal_curve": weather.weather_seasonal_curve,
+    "image_palette_compress": images.image_palette_compress,
+    "image_training_set": images.image_training_set,
+    "image_class_axes": images.image_class_axes,
+    "image_batch_prepare": images.image_batch_prepare,
+    "model_batch_score": images.model_batch_score,
+    "recording_profile": recordings.recording_profile,
+    "recording_command_model": recordings.recording_command_model,
+    "audio_clip_features": recordings.audio_clip_features,
+    "taxi_pickup_areas": taxi.taxi_pickup_areas,
+    "raw_tables_profile": profiles.raw_tables_profile,
 }

@@ -42,3 +42,18 @@ def interval_join(left: DataFrame, right: DataFrame, key: str | None, start: str
     hit = pairs.select(F.col("l___lid").alias("__lid")).distinct()
     kind = "left_semi" if how == "semi" else "left_anti"
     return l.join(hit, "__lid", kind).drop("__lid")
+
+
+def range_lookup(df: DataFrame, key: str, ranges: DataFrame, start: str, end: str, value: str, least: int, most: int
+                 ) -> DataFrame:
+    """``df`` with ``value`` of the range that holds ``key``, both ends included; the smallest of several, null if there is none.
+
+    Keys are whole numbers from ``least`` to ``most``, after which they begin
+    again: a range whose start is greater than its end runs over that border.
+    Ranges are written out key by key, so the lookup table has at most one row for
+    each possible key.
+    """
+    spans = F.when(F.col(start) <= F.col(end), F.sequence(start, end)).otherwise(
+        F.concat(F.sequence(F.col(start), F.lit(most)), F.sequence(F.lit(least), F.col(end))))
+    by_key = ranges.select(F.explode(spans).alias(key), value).groupBy(key).agg(F.min(value).alias(value))
+    return df.join(F.broadcast(by_key), key, "left")

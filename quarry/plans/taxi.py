@@ -304,3 +304,18 @@ def taxi_polynomial_features(spark: SparkSession, base: str, degree: int = 6) ->
     a = F.col("pickup_longitude") - F.col("dropoff_longitude")
     b = F.col("pickup_latitude") - F.col("dropoff_latitude")
     return trips.select("trip_id", polynomial_features(a, b, degree).alias("features"))
+
+
+def bucketize(value: Column, bounds: list[float]) -> Column:
+    """How many of the ascending ``bounds`` are at most ``value``: 0 below the first, their number from the last on."""
+    return F.size(F.filter(F.array(*(F.lit(b) for b in bounds)), lambda b: b <= value))
+
+
+def taxi_pickup_areas(spark: SparkSession, base: str) -> DataFrame:
+    """Trips, mean fare and mean distance per square of a hundredth of a degree and hour of pickup."""
+    trips = read_table(spark, base, "taxi_trips").filter("trip_distance > 0 and fare_amount > 0").select(
+        "trip_id", "pickup_latitude", "pickup_longitude", "pickup_datetime", "fare_amount", "trip_distance").dropDuplicates(["trip_id"])
+    north, west = ([round(first + i / 100, 2) for i in range(31)] for first in (40.6, -74.1))
+    return trips.groupBy(bucketize(F.col("pickup_latitude"), north).alias("lat_bucket"),
+                         bucketize(F.col("pickup_longitude"), west).alias("lon_bucket"), F.hour("pickup_datetime").alias("hour")).agg(
+        F.count(F.lit(1)).alias("trips"), F.avg("fare_amount").alias("mean_fare"), F.avg("trip_distance").alias("mean_distance"))

@@ -27,7 +27,7 @@ def test_exact_quantiles_match_numpy(spark):
     pdf.loc[5, "a"] = np.nan
     df = spark.createDataFrame(pdf)
     got = {r["column"]: [r["q0"], r["q1"], r["q2"]] for r in
-           exact_quantiles(unpivot_values(df, ["a", "b"]), [0.25, 0.5, 0.75], accuracy=50).collect()}
+           exact_quantiles(unpivot_values(df, ["a", "b"]), [0.25, 0.5, 0.75]).collect()}
     for c in ["a", "b"]:
         v = pdf[c].dropna().to_numpy()
         assert got[c] == pytest.approx(list(np.quantile(v, [0.25, 0.5, 0.75])), abs=1e-12)
