@@ -8,6 +8,7 @@ function words decide at once, and new words still tell by their letters.
 
 from __future__ import annotations
 
+import functools
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -15,10 +16,15 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W\d_]+")
+#: A letter by Unicode; the pattern above also takes signs for numbers, such as fractions.
+LETTER = regex.compile(r"\p{L}")
 UNKNOWN = "und"
 
 
@@ -32,18 +38,23 @@ def grams(word: str, n: int) -> list[str]:
 class LanguageModel:
     """How much more likely each language makes an item than a language that never showed it, as logarithms.
 
-    ``rows`` numbers the items by length: words have length 0, character n-grams
-    theirs. Item ``i`` was seen in the languages ``langs[starts[i]:starts[i + 1]]``
+    ``items`` has the first number and the sorted items of each length: words have
+    length 0, character n-grams theirs. Workers turn them into look-up tables
+    (``rows``); the driver never needs these. Item ``i`` was seen in the languages ``langs[starts[i]:starts[i + 1]]``
     and adds the ``gains`` at the same places; to all other languages it adds nothing.
     """
 
     languages: list[str]
-    rows: dict[int, dict[str, int]]
+    items: dict[int, tuple[int, pa.Array]]
     starts: np.ndarray
     langs: np.ndarray
     gains: np.ndarray
     _seen: dict[str, np.ndarray] = field(default_factory=dict, repr=False)
 
+    @functools.cached_property
+    def rows(self) -> dict[int, dict[str, int]]:
+        return {0: {}} | {n: dict(zip(items.to_pylist(), range(first, first + len(items)))) for n, (first, items) in self.items.items()}
+
     def total(self, found: list[int], times: list[int]) -> np.ndarray:
         """What items add to each language, each as often as ``times`` says."""
         first, end = self.starts[found], self.starts[np.add(found, 1)]
@@ -70,7 +81,7 @@ class LanguageModel:
 
         ``("und", 0.0)`` for a text that is null or has no letters.
         """
-        counts = Counter(WORD.findall(text.lower())) if text and self.languages else None
+        counts = Counter(WORD.findall(text.lower())) if text and self.languages and LETTER.search(text) else None
         if not counts:
             return UNKNOWN, 0.0
         total, found, times = np.zeros(len(self.languages)), [], []
@@ -122,17 +133,31 @@ def fit_languages(labelled: DataFrame, sample_docs: int = 5_000, max_words: int
     place = F.row_number().over(Window.partitionBy("n", "lang").orderBy(F.desc("times"), "item"))
     best = F.min("place").over(Window.partitionBy("n", "item"))
     kept = counts.withColumn("place", place).withColumn("best", best).filter(
-        F.col("best") <= F.when(F.col("n") == 0, max_words).otherwise(max_grams)).select(
-        "n", "item", "lang", "times").toPandas().sort_values(["n", "item", "lang"], ignore_index=True)
-    languages = sorted(kept["lang"].unique())
-    new = ~kept.duplicated(["n", "item"])
-    starts = np.append(np.flatnonzero(new), len(kept))
-    items = kept.loc[new, ["n", "item"]].reset_index(drop=True)
-    totals = kept.groupby(["n", "lang"])["times"].transform("sum")
-    floor = 0.5 / totals.groupby(kept["n"]).transform("max")  # one for all languages, so that none gains by being rare
-    return LanguageModel(languages, {0: {}} | {int(n): dict(zip(part["item"], part.index)) for n, part in items.groupby("n")},
-                         starts, np.searchsorted(languages, kept["lang"].to_numpy(str)) if languages else np.empty(0, int),
-                         np.log1p(kept["times"] / totals / floor).to_numpy(float))
+        F.col("best") <= F.when(F.col("n") == 0, max_words).otherwise(max_grams)).select("n", "item", "lang", "times").toArrow()
+    return _model(kept)
+
+
+def _model(kept: pa.Table) -> LanguageModel:
+    """The model of a table ``(n, item, lang, times)``."""
+    kept = kept.combine_chunks().sort_by([("n", "ascending"), ("item", "ascending"), ("lang", "ascending")])
+    languages = sorted(pc.unique(kept["lang"]).to_pylist())
+    langs = pc.index_in(kept["lang"], pa.array(languages, pa.string())).to_numpy().astype(np.int16)
+    n, times = kept["n"].to_numpy(), kept["times"].to_numpy()
+    new = np.ones(len(n), bool)
+    if len(n):
+        items = kept["item"].combine_chunks()
+        new[1:] = (n[1:] != n[:-1]) | pc.not_equal(items[1:], items[:-1]).to_numpy(zero_copy_only=False)
+    starts = np.append(np.flatnonzero(new), len(n))
+    found: dict[int, tuple[int, pa.Array]] = {}
+    gains = np.empty(len(n))
+    for length in np.unique(n).tolist():
+        own = n == length
+        totals = np.bincount(langs[own], times[own], len(languages))
+        floor = 0.5 / totals.max()  # one for all languages, so that none gains by being rare
+        gains[own] = np.log1p(times[own] / totals[langs[own]] / floor)
+        first = np.flatnonzero(own & new)
+        found[length] = int(np.searchsorted(starts, first[0])), items.take(pa.array(first))
+    return LanguageModel(languages, found, starts, langs, gains)
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> Column:
