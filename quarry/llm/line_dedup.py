@@ -23,10 +23,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import checkpoint_dir
+from quarry.session import scratch_path
 
 
 #: Where a line is cut into sentences: behind their end marks, before white space that more text follows.
@@ -38,30 +40,45 @@ def sentences(line: Column) -> Column:
     return F.split(line, SENTENCE_END)
 
 
-def _reach(words: np.ndarray, least: int) -> np.ndarray:
-    """For each line, one past the last line of the shortest run with ``least`` words; 0 if the text ends first."""
+def _reach(words: np.ndarray, stops: np.ndarray, least: int) -> np.ndarray:
+    """For each line, one past the last line of the shortest run with ``least`` words; 0 if its text ends first.
+
+    ``stops`` is one past the last line of the text that each line belongs to.
+    """
     upto = np.concatenate([[0], np.cumsum(words)])
     end = np.searchsorted(upto, upto[:-1] + max(least, 1))
-    return np.where(end <= len(words), end, 0)
-
-
-def line_fingerprints(hashes: np.ndarray, words: np.ndarray, gram_words: int, window_words: int
-                      ) -> list[tuple[int, int]]:
-    """``(gram hash, first line)`` of each window minimum; hashes are 64-bit numbers, one per line."""
-    ends, windows = _reach(words, gram_words), _reach(words, window_words)
-    mixed = hashes.astype(np.uint64)
-    grams: dict[int, int] = {}
-    for i in np.flatnonzero((ends > 0) & (words > 0)).tolist():
-        value = 0
-        for h in mixed[i:ends[i]].tolist():
-            value = (value * 0x9E3779B97F4A7C15 + h + 1) & 0xFFFFFFFFFFFFFFFF
-        grams[i] = value
-    chosen: dict[int, int] = {}
-    for i in grams:
-        window = [j for j in range(i, windows[i] or len(words)) if j in grams]
-        best = min(window, key=lambda j: (grams[j], -j))
-        chosen[best] = grams[best]
-    return [(value - (1 << 63), line) for line, value in chosen.items()]
+    return np.where(end <= stops, end, 0)
+
+
+def line_fingerprints(hashes: np.ndarray, words: np.ndarray, gram_words: int, window_words: int,
+                      sizes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Gram hashes and first lines of all window minima; hashes are 64-bit numbers, one per line.
+
+    ``sizes`` has the numbers of lines of several texts, whose lines follow each
+    other; no gram and no window leaves its text.
+    """
+    n = len(hashes)
+    stops = np.full(n, n) if sizes is None else np.repeat(np.cumsum(sizes), sizes)
+    ends, windows = _reach(words, stops, gram_words), _reach(words, stops, window_words)
+    starts = np.flatnonzero((ends > 0) & (words > 0))
+    if not len(starts):
+        return np.empty(0, np.int64), starts
+    # mix in the first line of every gram, then the second of those that have one, and so on
+    grams, length = np.zeros(len(starts), np.uint64), ends[starts] - starts
+    mixed = hashes.astype(np.int64).view(np.uint64)
+    for place in range(int(length.max())):
+        longer = np.flatnonzero(length > place)
+        part = (mixed[starts[longer] + place] + np.uint64(place + 1)) * np.uint64(0x9E3779B97F4A7C15)
+        grams[longer] = (grams[longer] ^ (part ^ (part >> np.uint64(29)))) * np.uint64(0xBF58476D1CE4E5B9)
+    grams ^= grams >> np.uint64(32)
+    # by rank, the smallest hash comes first, and of equal ones the rightmost
+    rank = np.empty(len(starts) + 1, np.int64)
+    order = np.lexsort((-starts, grams))
+    rank[order], rank[-1] = np.arange(len(starts)), len(starts)
+    upto = np.searchsorted(starts, np.where(windows[starts] > 0, windows[starts], stops[starts]))
+    spans = np.stack([np.arange(len(starts)), upto], axis=1).ravel()
+    best = order[np.unique(np.minimum.reduceat(rank, spans)[::2])]
+    return grams[best].view(np.int64), starts[best]
 
 
 def extend_matches(own: np.ndarray, other: np.ndarray, seeds: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -80,54 +97,83 @@ def extend_matches(own: np.ndarray, other: np.ndarray, seeds: list[tuple[int, in
     return runs
 
 
+def _fingerprints(gram_words: int, window_words: int):
+    """Fingerprints of whole batches of documents: of their sentences, and of their lines where these hold several."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for by_line in (False, True):
+                if by_line:
+                    batch = batch.filter(pc.less(pc.list_value_length(batch["line_hashes"]), pc.list_value_length(batch["hashes"])))
+                if not batch.num_rows:
+                    continue
+                hashes, words = (batch[c].flatten().to_numpy(zero_copy_only=False) for c in ("hashes", "words"))
+                size = pc.list_value_length(batch["hashes"]).to_numpy(zero_copy_only=False)
+                if by_line:
+                    per_line = batch["sizes"].flatten().to_numpy(zero_copy_only=False)
+                    begin = np.cumsum(per_line) - per_line
+                    lines = pc.list_value_length(batch["line_hashes"]).to_numpy(zero_copy_only=False)
+                    grams, at = line_fingerprints(batch["line_hashes"].flatten().to_numpy(zero_copy_only=False),
+                                                  np.add.reduceat(words, begin), gram_words, window_words, lines)
+                    at = begin[at]
+                else:
+                    grams, at = line_fingerprints(hashes, words, gram_words, window_words, size)
+                ends = np.cumsum(size)
+                doc = np.searchsorted(ends, at, side="right")
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].take(pa.array(doc)), batch["own"].take(pa.array(doc)), pa.array(grams, pa.int64()),
+                     pa.array(at - (ends - size)[doc], pa.int32())], names=["doc_id", "own", "gram", "line"])
+    return run
+
+
+#: A document: its id, and a hash of its text, as different texts may share an id.
+DOCUMENT = ["doc_id", "own"]
+
+
 def repeated_lines(docs: DataFrame, gram_words: int = 10, window_words: int = 10) -> DataFrame:
-    """``(doc_id, repeated)`` for documents with repeated runs; ``repeated`` has a list for each line, with a flag for each sentence.
+    """``(doc_id, own, repeated)`` for documents with repeated runs; ``repeated`` has a list for each line, with a flag for each sentence.
 
     Lines end at line feeds. Lines and sentences are equal if they are so without
-    the white space around them. Repeated rows with one ``doc_id`` count as one document.
+    the white space around them. ``own`` is the text's ``xxhash64``: different texts
+    that share a ``doc_id`` are documents of their own, and repeated rows are one.
     """
-    checkpoint_dir(docs.sparkSession)
+    spark, folder = docs.sparkSession, scratch_path(docs.sparkSession, "lines")
     split = F.split(F.col("text"), "\n")
 
     def hashed(parts: Column) -> Column:
-        return F.transform(parts, lambda x: F.xxhash64(F.regexp_replace(x, r"^\s+|\s+$", "")))
-
-    lines = docs.filter("text is not null").select(
-        "doc_id", hashed(split).alias("line_hashes"), F.transform(split, sentences).alias("parts")).select(
-        "doc_id", "line_hashes", F.transform("parts", F.size).alias("sizes"), F.flatten("parts").alias("parts")).select(
-        "doc_id", "line_hashes", "sizes", hashed(F.col("parts")).alias("hashes"),
-        F.transform("parts", lambda x: F.regexp_count(x, F.lit(r"\S+"))).alias("words")).dropDuplicates(
-        ["doc_id"]).checkpoint()
-
-    def prints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc, whole, sizes, hashes, words in batch.itertuples(index=False, name=None):
-                chosen = set(line_fingerprints(hashes, words, gram_words, window_words))
-                if len(whole) < len(hashes):
-                    begin = np.cumsum(sizes) - sizes
-                    chosen.update((gram, int(begin[line])) for gram, line in line_fingerprints(
-                        whole, np.add.reduceat(words, begin), gram_words, window_words))
-                rows += [(doc, gram, at) for gram, at in chosen]
-            yield pd.DataFrame(rows, columns=["doc_id", "gram", "line"])
-
-    found = lines.mapInPandas(prints, "doc_id bigint, gram bigint, line int").checkpoint()
-    first = found.groupBy("gram").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("n"))
-    later = found.join(first.filter("n > 1"), "gram").filter(F.struct("doc_id", "line") != F.col("first"))
-    seeds = later.groupBy("doc_id", F.col("first.doc_id").alias("earlier")).agg(
-        F.collect_list(F.struct("line", F.col("first.line").alias("at"))).alias("seeds"))
-    both = seeds.join(lines.select(F.col("doc_id").alias("earlier"), F.col("hashes").alias("other")), "earlier").join(
-        lines.select("doc_id", "hashes"), "doc_id")
+        return F.transform(parts, lambda x: F.xxhash64(F.btrim(x, F.lit(" \t\n\x0b\f\r"))))
+
+    docs.filter("text is not null").select(
+        "doc_id", F.xxhash64("text").alias("own"), hashed(split).alias("line_hashes"), F.transform(split, sentences).alias("parts")).select(
+        *DOCUMENT, "line_hashes", F.transform("parts", F.size).alias("sizes"), F.flatten("parts").alias("parts")).select(
+        *DOCUMENT, "line_hashes", "sizes", hashed(F.col("parts")).alias("hashes"),
+        F.transform("parts", lambda x: F.regexp_count(x, F.lit(r"\S+"))).alias("words")).write.parquet(f"{folder}/lines")
+    lines = spark.read.parquet(f"{folder}/lines")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    lines.mapInArrow(_fingerprints(gram_words, window_words), f"doc_id {kind}, own bigint, gram bigint, line int").write.parquet(
+        f"{folder}/fingerprints")
+    found = spark.read.parquet(f"{folder}/fingerprints")
+    found.groupBy("gram").agg(F.min(F.struct(*DOCUMENT, "line")).alias("first"), F.count(F.lit(1)).alias("n")).filter(
+        "n > 1").write.parquet(f"{folder}/first")
+    first = spark.read.parquet(f"{folder}/first")
+    # fewer than a thousand grams can be that frequent; they are looked up where they are, so no task gets all copies of one
+    limit = found.count() / 1_000
+    frequent, others = F.broadcast(first.filter(F.col("n") > limit)), first.filter(F.col("n") <= limit)
+    later = found.join(frequent, "gram").unionByName(found.join(frequent, "gram", "left_anti").join(others, "gram")).filter(
+        F.struct(*DOCUMENT, "line") != F.col("first"))
+    seeds = later.groupBy(*DOCUMENT, F.col("first.doc_id").alias("earlier"), F.col("first.own").alias("earlier_own")).agg(
+        F.collect_set(F.struct("line", F.col("first.line").alias("at"))).alias("seeds"))
+    both = seeds.join(lines.select(F.col("doc_id").alias("earlier"), F.col("own").alias("earlier_own"), F.col("hashes").alias("other")),
+                      ["earlier", "earlier_own"]).join(lines.select(*DOCUMENT, "hashes"), DOCUMENT)
 
     def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(doc, first, end) for doc, own, other, pairs in
-                    zip(batch["doc_id"], batch["hashes"], batch["other"], batch["seeds"])
-                    for first, end in extend_matches(own, other, [(p["line"], p["at"]) for p in pairs])]
-            yield pd.DataFrame(rows, columns=["doc_id", "first", "end"])
+            rows = [(doc, own, first, end) for doc, own, hashes, other, pairs in
+                    zip(batch["doc_id"], batch["own"], batch["hashes"], batch["other"], batch["seeds"])
+                    for first, end in extend_matches(hashes, other, [(p["line"], p["at"]) for p in pairs])]
+            yield pd.DataFrame(rows, columns=[*DOCUMENT, "first", "end"])
 
-    runs = both.mapInPandas(extend, "doc_id bigint, first int, end int").groupBy("doc_id").agg(
-        F.collect_list(F.struct("first", "end")).alias("runs"))
+    runs = both.mapInPandas(extend, f"doc_id {kind}, own bigint, first int, end int").groupBy(*DOCUMENT).agg(
+        F.collect_set(F.struct("first", "end")).alias("runs"))
 
     @F.pandas_udf("array<array<boolean>>")
     def flags(sizes: pd.Series, runs: pd.Series) -> pd.Series:
@@ -140,15 +186,18 @@ def repeated_lines(docs: DataFrame, gram_words: int = 10, window_words: int = 10
             out.append([x.tolist() for x in np.split(np.cumsum(edge[:-1]) > 0, np.cumsum(n)[:-1])])
         return pd.Series(out)
 
-    return runs.join(lines.select("doc_id", "sizes"), "doc_id").select("doc_id", flags("sizes", "runs").alias("repeated"))
+    return runs.join(lines.select(*DOCUMENT, "sizes"), DOCUMENT).dropDuplicates(DOCUMENT).select(
+        *DOCUMENT, flags("sizes", "runs").alias("repeated"))
 
 
 def drop_repeated_lines(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with repeated runs cut out of ``text``, and ``removed_lines``, the number of lines cut in whole or part.
 
-    A text that only repeats earlier ones becomes empty; a null text stays null.
+    A text that only repeats earlier ones becomes empty; a null text stays null. A
+    column ``removed_lines`` in ``docs`` is replaced.
     """
-    flags = repeated_lines(docs, **options).withColumnRenamed("repeated", "__repeated")
+    flags = repeated_lines(docs, **options).withColumnsRenamed({"repeated": "__repeated", "own": "__own"})
+    docs = docs.drop("removed_lines").withColumn("__own", F.xxhash64("text"))
 
     def rest(line: Column, repeated: Column) -> Column:
         """What stays of a line; null if nothing does."""
@@ -156,7 +205,7 @@ def drop_repeated_lines(docs: DataFrame, **options) -> DataFrame:
         return F.when(~F.exists(repeated, lambda x: x), line).when(F.exists(repeated, lambda x: ~x), some)
 
     kept = F.zip_with(F.split(F.col("text"), "\n"), F.col("__repeated"), rest)
-    return docs.join(flags, "doc_id", "left").select(
+    return docs.join(flags, ["doc_id", "__own"], "left").select(
         *(F.when(F.col("__repeated").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text")
-          if c == "text" else F.col(c) for c in docs.columns),
+          if c == "text" else F.col(c) for c in docs.columns if c != "__own"),
         F.coalesce(F.size(F.filter("__repeated", lambda x: F.exists(x, lambda y: y))), F.lit(0)).alias("removed_lines"))

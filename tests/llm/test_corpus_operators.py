@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quarry.llm.curve_neighbours import hilbert_keys, nearest_neighbours
 from quarry.llm.html_text import extract_text, html_text
 from quarry.llm.language_id import fit_languages, predict_languages
-from quarry.llm.line_dedup import drop_repeated_lines
+from quarry.llm.line_dedup import drop_repeated_lines, line_fingerprints
 from quarry.llm.minhash import near_duplicates, parity_bitmap
 from quarry.llm.token_files import TokenFileReader, TokenFileWriter, read_token_files, write_token_files
 from quarry.llm.tokens import encoder, tokenizer_file
@@ -80,6 +80,38 @@ def test_later_copies_of_passages_within_lines_go(spark):
     assert {r["removed_lines"] for r in cut.filter("doc_id > 0").collect()} == {1}
 
 
+def test_fingerprints_are_the_window_minima_of_every_text():
+    sizes = [0, 1, 40, 7, 0, 60, 3]
+    hashes = np.array([RNG.choice([RNG.getrandbits(62), 5, -7]) for _ in range(sum(sizes))], np.int64)
+    count = np.array([RNG.choice([0, 1, 3, 12]) for _ in hashes])
+    grams, at = line_fingerprints(hashes, count, 10, 14, np.array(sizes))
+    got, begin = set(zip(at.tolist(), grams.tolist())), 0
+    for size in sizes:
+        span, runs = range(begin, begin + size), {}
+        for i in span:
+            end = next((j for j in span if count[i:j + 1].sum() >= 10), None)
+            if count[i] and end is not None and end >= i:  # the hash of a gram is the same wherever it stands
+                own, places = line_fingerprints(hashes[i:end + 1], count[i:end + 1], 10, 1)
+                runs[i] = own[places == 0][0].astype(np.uint64)
+        want = set()
+        for i in runs:
+            end = next((j + 1 for j in span if j >= i and count[i:j + 1].sum() >= 14), begin + size)
+            want.add(min((j for j in runs if i <= j < end), key=lambda j: (runs[j], -j)))
+        assert want == {i for i, _ in got if i in span} and all(runs[i].astype(np.int64) == h for i, h in got if i in span)
+        begin += size
+
+
+def test_texts_that_share_an_id_keep_their_own_lines(spark):
+    one, two, three = (" ".join(words(14)) for _ in range(3))
+    rows = [(1, one, 5), (1, f"{two}\n{one}\n{three}", 5), (1, one, 5), (2, three, 5)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, removed_lines int")
+    got = drop_repeated_lines(df)
+    texts = sorted(r["text"] for r in got.collect())
+    assert got.columns == ["doc_id", "text", "removed_lines"] and len(texts) == 4
+    assert sum(t.count(two) for t in texts) == 1 and all(any(x in t for t in texts) for x in (one, three))
+    assert drop_repeated_lines(df.filter("false")).count() == 0
+
+
 def test_token_files_round_trip(spark):
     out = io.BytesIO()
     writer, want = TokenFileWriter(out, frame_ids=50), {}
