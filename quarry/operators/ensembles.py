@@ -58,7 +58,8 @@ def adaboost(estimator: Estimator, train: DataFrame, label: str, rounds: int = 1
     """Fit ``estimator`` in ``rounds``, each time with more weight on the rows that the last model got wrong.
 
     A model's vote is the logarithm of its odds of being right. Fitting ends early
-    after a model without errors, or one that is no better than chance.
+    after a model without errors, or one that is no better than chance. Weights
+    are worked out from the models again in each pass, so cache ``train``.
     """
     models: list[Model] = []
     votes: list[float] = []
@@ -74,9 +75,5 @@ def adaboost(estimator: Estimator, train: DataFrame, label: str, rounds: int = 1
         if not wrong:
             break
         raised = F.when(F.col("__wrong"), F.col("__weight") * (total - wrong) / wrong).otherwise(F.col("__weight"))
-        fresh = judged.select(*train.columns, (raised * total / (2 * (total - wrong))).alias("__weight")).persist()
-        fresh.count()
-        rows.unpersist()
-        rows = fresh
-    rows.unpersist()
+        rows = judged.select(*train.columns, (raised * (total / (2 * (total - wrong)))).alias("__weight"))
     return Voters(models or [model], votes or [1.0])
