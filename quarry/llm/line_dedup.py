@@ -133,7 +133,7 @@ def repeated_lines(docs: DataFrame, gram_words: int = 10, window_words: int = 10
     """``(doc_id, own, repeated)`` for documents with repeated runs; ``repeated`` has a list for each line, with a flag for each sentence.
 
     Lines end at line feeds. Lines and sentences are equal if they are so without
-    the white space around them. ``own`` is the text's ``xxhash64``: different texts
+    the white space around them. ``own`` is a hash of the text: different texts
     that share a ``doc_id`` are documents of their own, and repeated rows are one.
     """
     spark, folder = docs.sparkSession, scratch_path(docs.sparkSession, "lines")
@@ -143,13 +143,13 @@ def repeated_lines(docs: DataFrame, gram_words: int = 10, window_words: int = 10
         return F.transform(parts, lambda x: F.xxhash64(F.btrim(x, F.lit(" \t\n\x0b\f\r"))))
 
     docs.filter("text is not null").select(
-        "doc_id", F.xxhash64("text").alias("own"), hashed(split).alias("line_hashes"), F.transform(split, sentences).alias("parts")).select(
+        "doc_id", F.hash("text").alias("own"), hashed(split).alias("line_hashes"), F.transform(split, sentences).alias("parts")).select(
         *DOCUMENT, "line_hashes", F.transform("parts", F.size).alias("sizes"), F.flatten("parts").alias("parts")).select(
         *DOCUMENT, "line_hashes", "sizes", hashed(F.col("parts")).alias("hashes"),
         F.transform("parts", lambda x: F.regexp_count(x, F.lit(r"\S+"))).alias("words")).write.parquet(f"{folder}/lines")
     lines = spark.read.parquet(f"{folder}/lines")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    lines.mapInArrow(_fingerprints(gram_words, window_words), f"doc_id {kind}, own bigint, gram bigint, line int").write.parquet(
+    lines.mapInArrow(_fingerprints(gram_words, window_words), f"doc_id {kind}, own int, gram bigint, line int").write.parquet(
         f"{folder}/fingerprints")
     found = spark.read.parquet(f"{folder}/fingerprints")
     found.groupBy("gram").agg(F.min(F.struct(*DOCUMENT, "line")).alias("first"), F.count(F.lit(1)).alias("n")).filter(
@@ -172,7 +172,7 @@ def repeated_lines(docs: DataFrame, gram_words: int = 10, window_words: int = 10
                     for first, end in extend_matches(hashes, other, [(p["line"], p["at"]) for p in pairs])]
             yield pd.DataFrame(rows, columns=[*DOCUMENT, "first", "end"])
 
-    runs = both.mapInPandas(extend, f"doc_id {kind}, own bigint, first int, end int").groupBy(*DOCUMENT).agg(
+    runs = both.mapInPandas(extend, f"doc_id {kind}, own int, first int, end int").groupBy(*DOCUMENT).agg(
         F.collect_set(F.struct("first", "end")).alias("runs"))
 
     @F.pandas_udf("array<array<boolean>>")
@@ -197,7 +197,7 @@ def drop_repeated_lines(docs: DataFrame, **options) -> DataFrame:
     column ``removed_lines`` in ``docs`` is replaced.
     """
     flags = repeated_lines(docs, **options).withColumnsRenamed({"repeated": "__repeated", "own": "__own"})
-    docs = docs.drop("removed_lines").withColumn("__own", F.xxhash64("text"))
+    docs = docs.drop("removed_lines").withColumn("__own", F.hash("text"))
 
     def rest(line: Column, repeated: Column) -> Column:
         """What stays of a line; null if nothing does."""
