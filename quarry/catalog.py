@@ -7,7 +7,7 @@ needs from ``tables_dir`` and returns a DataFrame.
 from __future__ import annotations
 
 from quarry.plans import (alarms, cards, chat, code, detection, documents, email, embeddings, fare, graph, images, movies, profiles,
-                          quakes, recordings, retrieval, spam_search, taxi, wake, weather, workflow)
+                          quakes, recordings, retrieval, spam_search, taxi, voices, wake, weather, workflow)
 from quarry.streaming import dialogue
 from quarry.streaming import jobs as streams
 
@@ -123,10 +123,13 @@ JOBS = {
     "image_palette_compress": images.image_palette_compress,
     "image_training_set": images.image_training_set,
     "image_class_axes": images.image_class_axes,
+    "image_line_features": images.image_line_features,
+    "image_student_model": images.image_student_model,
     "image_batch_prepare": images.image_batch_prepare,
     "model_batch_score": images.model_batch_score,
     "recording_profile": recordings.recording_profile,
     "recording_command_model": recordings.recording_command_model,
+    "recording_speaker_check": voices.recording_speaker_check,
     "audio_clip_features": recordings.audio_clip_features,
     "taxi_pickup_areas": taxi.taxi_pickup_areas,
     "raw_tables_profile": profiles.raw_tables_profile,

@@ -31,3 +31,19 @@ def sound_features(samples: np.ndarray | None, rate: int | None, parts: int = 8)
     spans = np.linspace(0, len(energy), parts + 1)
     course = [energy[int(a):max(int(np.ceil(b)), int(a) + 1)].mean(axis=0) for a, b in zip(spans, spans[1:])]
     return np.r_[np.concatenate(course), len(samples) / rate]
+
+
+def pitch_course(samples: np.ndarray, rate: int, parts: int = 16) -> np.ndarray:
+    """Logarithm of the loudest frequency at ``parts`` equally spaced times of a sound, silence around it left out."""
+    size = max(int(round(0.064 * rate)), 8)
+    x = np.pad(np.asarray(samples, float), (0, max(0, size - len(samples))))
+    frames = np.lib.stride_tricks.sliding_window_view(x, size)[::max(size // 4, 1)] * np.hanning(size)
+    energy = (frames ** 2).sum(axis=1)
+    loud = np.flatnonzero(energy >= energy.max() * 0.05)
+    frames = frames[np.linspace(loud[0], loud[-1], parts).round().astype(int)]
+    points = max(int(1.024 * rate), size)  # a bin is about one hertz wide at every rate
+    frequency = np.fft.rfftfreq(points, 1 / rate)
+    heard = (frequency >= 80) & (frequency <= 3800)
+    if not heard.any():
+        return np.zeros(parts)
+    return np.log(frequency[heard])[np.abs(np.fft.rfft(frames, points, axis=1))[:, heard].argmax(axis=1)]

@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import md5_bucket
+from quarry.functions.vectors import argmax
 from quarry.operators.discriminant import discriminant_axes, group_sums
 from quarry.operators.palette import palette
-from quarry.plans.media import prepare_images, score_with_network, stored_network
+from quarry.operators.picture_filters import filter_features
+from quarry.plans.media import (forward, load_network, prepare_image, prepare_images, save_network, score_with_network,
+                                 stored_network)
 from quarry.session import scratch_path
 from quarry.sources.tables import read_table
 
@@ -142,3 +145,82 @@ def image_class_axes(spark: SparkSession, base: str) -> DataFrame:
         return sum((F.col("x")[i] - F.lit(float(m))) * F.lit(float(a)) for i, (m, a) in enumerate(zip(mean, axis)))
 
     return rows.select("picture_id", "label", "split", *(place(axis).alias(f"axis{i}") for i, axis in enumerate(axes.T, 1)))
+
+
+#: Seven pixels in a column, and seven in a row.
+LINES = {"vertical": np.ones((7, 1)), "horizontal": np.ones((1, 7))}
+
+
+def image_line_features(spark: SparkSession, base: str) -> DataFrame:
+    """Where every complete picture has vertical and horizontal lines, at half its size."""
+    return filter_features(read_table(spark, base, "images").filter(complete()), LINES)
+
+
+# ---------------------------------------------------------------------------
+# A small classifier that learns from labels and from a larger network
+
+
+def fit_student(x: np.ndarray, y: np.ndarray, soft: np.ndarray, hard_share: float = 0.6, rounds: int = 1_000) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and bias of one softmax layer.
+
+    They minimise ``hard_share`` times the cross-entropy against the classes
+    ``y`` plus the rest times the mean squared difference from ``soft``, by
+    gradient descent with momentum on scaled columns. Zeros without rows.
+    """
+    mean, by = (x.mean(axis=0), 1 / np.maximum(x.std(axis=0), 1e-6)) if len(x) else (0, 1)
+    z, hard = np.c_[(x - mean) * by, np.ones(len(x))], np.eye(soft.shape[1])[y]
+    w, speed = np.zeros((z.shape[1], soft.shape[1])), 0.0
+    for _ in range(rounds if len(x) else 0):
+        p = z @ w
+        p = np.exp(p - p.max(axis=1, keepdims=True))
+        p /= p.sum(axis=1, keepdims=True)
+        pull = 2 * (p - soft) / soft.shape[1]
+        slope = hard_share * (p - hard) + (1 - hard_share) * p * (pull - (p * pull).sum(axis=1, keepdims=True))
+        speed = 0.9 * speed - 0.1 * z.T @ slope / len(z)
+        w = w + speed
+    weights = w[:-1].T * by
+    return weights, w[-1] - weights @ (mean * np.ones(x.shape[1]))
+
+
+def image_student_model(spark: SparkSession, base: str, out: str | None = None, temperature: float = 1.5,
+                        sample_rows: int = 20_000) -> DataFrame:
+    """The label of every usable picture by a small network, taught by the labels and by a stored network's softened scores.
+
+    The student sees the mean colours of a picture's quarters and has one layer.
+    It is fitted on about ``sample_rows`` train pictures, chosen by a hash of
+    their id, and saved below ``out`` with the test accuracy of both networks.
+    If the stored network doesn't name its outputs, nothing is taught, and both
+    ``soft`` and ``predicted`` are null.
+    """
+    out = out or scratch_path(spark, "image_student_model")
+    network, names = stored_network(read_table(spark, base, "network_layers"))
+    colours = F.pandas_udf(quarter_colours, "array<double>")
+    if not names:
+        return labelled_pictures(read_table(spark, base, "images")).select(
+            "picture_id", "label", "split", F.lit(None).cast("array<double>").alias("soft"), F.lit(None).cast("string").alias("predicted"))
+
+    @F.pandas_udf("array<double>")
+    def softened(values: pd.Series, height: pd.Series, width: pd.Series) -> pd.Series:
+        *hidden, (weights, bias, _) = network.value
+        x = np.stack([prepare_image(np.multiply(v, 255), h, w, 3, 16, 16) for v, h, w in zip(values, height, width)])
+        return pd.Series([*forward([*hidden, (weights / temperature, bias / temperature, "softmax")], x)])
+
+    known = F.array(*map(F.lit, names))
+    rows = labelled_pictures(read_table(spark, base, "images")).select(
+        "picture_id", "label", "split", colours("values", "height", "width").alias("x"),
+        softened("values", "height", "width").alias("soft")).withColumn("y", F.array_position(known, F.col("label")) - 1)
+    rows.write.parquet(f"{out}/taught")
+    rows = spark.read.parquet(f"{out}/taught")
+    train = rows.filter("split = 'train' and y >= 0")
+    buckets = 1 << 20
+    kept = min(buckets, -(-sample_rows * buckets // max(train.count(), 1)))
+    sample = train.filter(F.pmod(F.xxhash64("picture_id"), F.lit(buckets)) < kept).select("x", "y", "soft").toPandas()
+    student = fit_student(np.array([*sample["x"]]).reshape(-1, 12), sample["y"].to_numpy(int),
+                          np.array([*sample["soft"]]).reshape(-1, len(names)))
+    save_network(spark, f"{out}/student", [(*student, "softmax")])
+    seen = score_with_network(rows, "picture_id", "x", load_network(spark, f"{out}/student")).select(
+        "picture_id", F.get(known, F.col("predicted")).alias("predicted"))
+    found = rows.join(seen, "picture_id")
+    found.filter("split = 'test'").agg(*(F.avg((F.col("label") == guess).cast("double")).alias(who) for who, guess in (
+        ("teacher", F.get(known, argmax(F.col("soft")))), ("student", F.col("predicted"))))).write.parquet(f"{out}/accuracy")
+    return found.select("picture_id", "label", "split", "soft", "predicted")
