@@ -189,28 +189,29 @@ def image_student_model(spark: SparkSession, base: str, out: str | None = None,
     The student sees the mean colours of a picture's quarters and has one layer.
     It is fitted on about ``sample_rows`` train pictures, chosen by a hash of
     their id, and saved below ``out`` with the test accuracy of both networks.
-    If the stored network doesn't name its outputs, nothing is taught, and both
-    ``soft`` and ``predicted`` are null.
+    If the stored network doesn't name its outputs, there is no student and
+    ``predicted`` is null; without a stored network ``soft`` is null as well.
     """
     out = out or scratch_path(spark, "image_student_model")
     network, names = stored_network(read_table(spark, base, "network_layers"))
     colours = F.pandas_udf(quarter_colours, "array<double>")
-    if not names:
-        return labelled_pictures(read_table(spark, base, "images")).select(
-            "picture_id", "label", "split", F.lit(None).cast("array<double>").alias("soft"), F.lit(None).cast("string").alias("predicted"))
 
     @F.pandas_udf("array<double>")
     def softened(values: pd.Series, height: pd.Series, width: pd.Series) -> pd.Series:
+        if not network.value:
+            return pd.Series([None] * len(values))
         *hidden, (weights, bias, _) = network.value
         x = np.stack([prepare_image(np.multiply(v, 255), h, w, 3, 16, 16) for v, h, w in zip(values, height, width)])
         return pd.Series([*forward([*hidden, (weights / temperature, bias / temperature, "softmax")], x)])
 
-    known = F.array(*map(F.lit, names))
+    known = F.array(*map(F.lit, names)).cast("array<string>")
     rows = labelled_pictures(read_table(spark, base, "images")).select(
         "picture_id", "label", "split", colours("values", "height", "width").alias("x"),
         softened("values", "height", "width").alias("soft")).withColumn("y", F.array_position(known, F.col("label")) - 1)
     rows.write.parquet(f"{out}/taught")
     rows = spark.read.parquet(f"{out}/taught")
+    if not names:
+        return rows.select("picture_id", "label", "split", "soft", F.lit(None).cast("string").alias("predicted"))
     train = rows.filter("split = 'train' and y >= 0")
     buckets = 1 << 20
     kept = min(buckets, -(-sample_rows * buckets // max(train.count(), 1)))
