@@ -153,6 +153,21 @@ def test_page_layout(spark):
     assert sorted(map(tuple, extract_text(df).collect())) == [(1, None), (2, "x")]
 
 
+def test_nothing_visible_is_lost_and_nothing_hidden_shown():
+    deep = "<span>" * 5000 + "a<script>no</script><style>no</style><b hidden>no</b><table><tr><td>k<td>v</table>"
+    assert html_text(deep) == "a\n\nk  v"
+    assert html_text("<ul><li>x" * 3000).count("x") == 3000 and html_text("<table><tr><td>x" * 3000).count("x") == 3000
+    assert html_text("E is <math><mi>m</mi><msup><mi>c</mi><mn>2</mn></msup><annotation>no</annotation></math>.") == "E is mc2."
+    assert html_text("<svg><title>no</title><defs/><text>north</text><text>south</text><path d='M0'/></svg> end") == "north south end"
+    assert html_text("<div style='visibility:hidden'>no <b style='visibility: visible'>yes</b> no</div>") == "yes"
+
+
+def test_cells_over_several_columns_and_rows():
+    page = """<table><tr><th colspan=2>name<th>age<tr><td>Ada<td>Byron<td>36<tr><td rowspan=2>two<td>b<td>1<tr><td>c<td>2
+        <tr><td colspan=1000>a long heading over all columns<tr><td colspan=x>p<td>q</table>"""
+    assert html_text(page).split("\n") == ["name        age", "Ada  Byron  36", "two  b      1", "     c      2", "a long heading over all columns", "p    q"]
+
+
 def test_rules_win_and_trees_judge_the_rest(spark):
     urls = [f"http://{h}.ads.bad/{i}?a=1&b=2&c={i * 97}" for i in range(60) for h in ("x", "y")] + \
            [f"https://site{i}.good/about" for i in range(60)] + ["https://new.org/about", "http://z.org/77?a=1&b=2&c=9999", None, "plain"]
