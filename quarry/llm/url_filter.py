@@ -67,17 +67,22 @@ def _suffixes(host: Column, path: Column) -> dict[str, Column]:
     return {"domain": F.substring_index(host, ".", -1), "folder": F.coalesce(F.get(F.split(path, "/"), F.lit(1)), F.lit(""))}
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], sample_rows: int = 20_000,
-               suffixes: int = 1_000, trees: int = 20) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``verdict`` and ``block_score`` to rows with a ``url``.
+def block_rates(labelled: DataFrame, kind: str, overall: float) -> DataFrame:
+    """``(kind, kind_rate)``: the share of blocked URLs for every value of ``kind``, drawn slightly to the ``overall`` share."""
+    return labelled.groupBy(kind).agg(((F.sum("__y") + overall) / (F.count("__y") + 1)).alias(f"{kind}_rate"))
+
+
+def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], sample_rows: int = 20_000, trees: int = 20) -> DataFrame:
+    """Add ``host``, ``path``, ``rule``, ``verdict`` and ``block_score`` to rows with a ``url``; columns of these names are replaced.
 
     The trees are fitted on about ``sample_rows`` URLs that rules decide, chosen
-    by a hash of the URL. Of top-level domains and of first folders, the
-    ``suffixes`` most frequent have a block rate of their own; others get the
+    by a hash of the URL. Every top-level domain and first folder has a block
+    rate of its own, counted over all URLs that rules decide; new ones get the
     overall rate. If the rules decide no URL, or all alike, that verdict (or
     ``allow``) stands for the rest. Rules always win; ``block_score`` is the
     trees' probability, for every row.
     """
+    pages = pages.drop("host", "path", "rule", "verdict", "block_score")
     judged = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
     judged = judged.withColumn("__rule", matching_rule(F.col("host"), F.col("path"), rules))
     labelled = judged.filter("__rule is not null").withColumn("__y", (F.col("__rule.verdict") == BLOCK).cast("double"))
@@ -85,13 +90,13 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], sample_r
     if not n or blocked in (0, n):
         score = F.lit(1.0 if n and blocked == n else 0.0)
     else:
-        rates = {}
-        for name, key in _suffixes(F.col("host"), F.col("path")).items():
-            top = labelled.groupBy(key.alias("k")).agg(F.count("__y").alias("n"), F.sum("__y").alias("b")).orderBy(
-                F.desc("n"), "k").limit(suffixes).collect()
-            table = F.create_map(*(F.lit(x) for r in top for x in (r["k"], (r["b"] + blocked / n) / (r["n"] + 1))))
-            rates[name] = F.coalesce(table[key], F.lit(blocked / n))
-        features = array_to_vector(F.concat(lexical_features("url", "host", "path"), F.array(*rates.values())))
+        kinds = {f"__{name}": key for name, key in _suffixes(F.col("host"), F.col("path")).items()}
+        judged, labelled = judged.withColumns(kinds), labelled.withColumns(kinds)
+        for kind in kinds:
+            rates = block_rates(labelled, kind, blocked / n)
+            judged, labelled = judged.join(rates, kind, "left"), labelled.join(rates, kind, "left")
+        rate = [F.coalesce(f"{kind}_rate", F.lit(blocked / n)) for kind in kinds]
+        features = array_to_vector(F.concat(lexical_features("url", "host", "path"), F.array(*rate)))
         buckets = 1 << 20
         kept = min(buckets, -(-sample_rows * buckets // n))
         sample = labelled.filter(F.pmod(F.xxhash64("url"), F.lit(buckets)) < kept).select("__y", features.alias("__x")).cache()

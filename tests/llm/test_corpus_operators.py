@@ -14,7 +14,7 @@ from quarry.llm.line_dedup import drop_repeated_lines, line_fingerprints
 from quarry.llm.minhash import near_duplicates, parity_bitmap
 from quarry.llm.token_files import TokenFileReader, TokenFileWriter, read_token_files, write_token_files
 from quarry.llm.tokens import encoder, tokenizer_file
-from quarry.llm.url_filter import judge_urls
+from quarry.llm.url_filter import block_rates, judge_urls
 from quarry.session import scratch_path
 
 RNG = random.Random(3)
@@ -178,6 +178,14 @@ def test_rules_win_and_trees_judge_the_rest(spark):
     assert got["https://new.org/about"]["verdict"] == "allow" and got["http://z.org/77?a=1&b=2&c=9999"]["rule"] is None
     assert (got[None]["host"], got[None]["path"], got["plain"]["host"]) == ("", "", "")
     assert {r["verdict"] for r in judge_urls(df, []).collect()} == {"allow"}
+    assert judge_urls(df.selectExpr("url", "'x' as host", "1 as verdict"), rules).columns == ["url", "host", "path", "rule", "verdict", "block_score"]
+    assert judge_urls(df.limit(0), rules).isEmpty()
+
+
+def test_every_folder_has_its_own_block_rate(spark):
+    df = spark.createDataFrame([(f"f{i}", float(i % 2)) for i in range(3000)] + [(None, 1.0)], "folder string, __y double")
+    got = {r[0]: r[1] for r in block_rates(df, "folder", 0.5).collect()}
+    assert len(got) == 3001 and got["f1"] == 0.75 and got["f2998"] == 0.25
 
 
 def test_languages_of_held_out_texts(spark):
