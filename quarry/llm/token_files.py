@@ -160,7 +160,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     manifest = spark.read.schema(MANIFEST).parquet(posixpath.join(folder, "manifest"))
     before = Window.orderBy("first_id", "file").rowsBetween(Window.unboundedPreceding, -1)  # a row per file
-    files = manifest.withColumn("before", F.coalesce(F.sum("ids").over(before), F.lit(0))).repartition("file")
+    files = manifest.withColumn("before", F.coalesce(F.sum("ids").over(before), F.lit(0)))
+    files = files.repartition(max(manifest.count(), 1), "file")  # a given number, or Spark puts so few rows into one task
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, base = fs.FileSystem.from_uri(folder)
