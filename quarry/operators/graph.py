@@ -79,7 +79,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: fl
     links = w.join(out, "src").select(F.col("src").alias("id"), "dst", (F.col("mult") / F.col("out")).alias("share")) \
         .repartition(n, "id").persist()
     ids = vertices.select("id").repartition(n, "id").persist()
-    ranks = ids.select("id", F.lit(1.0).alias("rank"))
+    last, ranks = None, ids.select("id", F.lit(1.0).alias("rank"))
     for it in range(1, max_iter + 1):
         contrib = ranks.join(links, "id").groupBy(F.col("dst").alias("id")).agg(
             F.sum(F.col("rank") * F.col("share")).alias("s"))
@@ -88,14 +88,17 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: fl
                                                        F.abs(value - F.col("rank")).alias("delta"))
         new = _fix(new, it)
         change = new.agg(F.max("delta")).first()[0] or 0.0
-        ranks = new.select("id", "rank")
+        if last is not None:
+            last.unpersist()
+        last, ranks = new, new.select("id", "rank")
         if change <= stop:
             break
     else:
         raise RuntimeError(f"ranks still change by {change} after {max_iter} rounds; raise max_iter")
     total = ranks.agg(F.sum("rank"), F.count(F.lit(1))).first()
     scale = (total[1] / total[0]) if total[0] else 1.0
-    links.unpersist()
+    for table in (w, ids, links):
+        table.unpersist()
     return ranks.select("id", (F.col("rank") * F.lit(scale)).alias("rank"))
 
 
@@ -111,15 +114,18 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int, weight: s
     e = edges.groupBy("src", "dst").agg(F.min(F.col(weight).cast("double")).alias("w")).persist()
     spark = vertices.sparkSession
     dist = spark.createDataFrame([(int(source), 0.0)], "id bigint, distance double").persist()
-    frontier = dist
+    frontier, replaced = dist, []
     for it in range(1, max_iter + 1):
         cand = frontier.join(e, frontier["id"] == e["src"]).groupBy(F.col("dst").alias("id")).agg(
             F.min(F.col("distance") + F.col("w")).alias("c"))
         improved = cand.join(dist, "id", "left").filter(F.col("distance").isNull() | (F.col("c") < F.col("distance"))) \
             .select("id", F.col("c").alias("distance"))
         improved = _fix(improved, it)
-        if improved.isEmpty():
+        if not improved.count():
             break
+        for table in replaced:  # this round has stored all that was worked out from them
+            table.unpersist()
+        replaced = [dist, frontier]
         dist = _fix(dist.join(improved.withColumnRenamed("distance", "n"), "id", "full").select(
             "id", F.coalesce("n", "distance").alias("distance")), it)
         frontier = improved

@@ -18,6 +18,7 @@ from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, Li
                                        RandomForestClassifier)
 from pyspark.ml.feature import CountVectorizerModel, Word2Vec
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -74,9 +75,8 @@ def email_vocabulary(spark: SparkSession, base: str) -> DataFrame:
 def email_word_presence(spark: SparkSession, base: str) -> DataFrame:
     tokens = email_tokens(spark, base)
     vocab = vocabulary(tokens)
-    # The vocabulary is bounded by the language, not by the mail volume.
-    hits = tokens.join(F.broadcast(vocab.select("token", "word_id")), "token")
-    return hits.groupBy("email_id", "word_id").agg(F.count(F.lit(1)).cast("int").alias("n"))
+    counts = tokens.groupBy("email_id", "token").agg(F.count(F.lit(1)).cast("int").alias("n"))
+    return counts.join(vocab, "token").select("email_id", "word_id", "n")
 
 
 # ---------------------------------------------------------------------------
@@ -101,8 +101,8 @@ def stratified_hash_split(df: DataFrame, key: str, label: str, train_share: floa
 
 
 def email_split(spark: SparkSession, base: str) -> DataFrame:
-    return stratified_hash_split(labelled(spark, base), "email_id", "label").select("email_id", "label", "split",
-                                                                                 "fold")
+    return stratified_hash_split(labelled(spark, base).select("email_id", "label"), "email_id", "label").select(
+        "email_id", "label", "split", "fold")
 
 
 def email_balance_classes(spark: SparkSession, base: str) -> DataFrame:
@@ -289,9 +289,16 @@ def spam_model_compare(spark: SparkSession, base: str, seed: int = 5) -> DataFra
 
 
 def email_word_vectors(spark: SparkSession, base: str, size: int = 50, seed: int = 3) -> DataFrame:
-    """Word2Vec embeddings trained on every email's tokens, averaged into one vector per email."""
+    """Word2Vec embeddings trained on every email's tokens, and their mean for every email.
+
+    Words seen once have no vector and don't count in the mean. A mail without known words has zeros.
+    """
     toks = token_arrays(distinct_emails(spark, base), F.col("body"))
     w2v = Word2Vec(vectorSize=size, minCount=2, seed=seed, inputCol="tokens", outputCol="vec", maxIter=3)
-    model = w2v.fit(toks)
-    return model.transform(toks).select("email_id", vector_to_array("vec").alias("vector"),
-                                        F.size("tokens").alias("n_tokens"))
+    known = w2v.fit(toks).getVectors().select(F.col("word").alias("token"), "vector")
+    words = toks.select("email_id", F.explode("tokens").alias("token")).groupBy("email_id", "token").agg(
+        F.count(F.lit(1)).cast("double").alias("n"))
+    means = words.join(known, "token").groupBy("email_id").agg(
+        vector_to_array(Summarizer.mean(F.col("vector"), F.col("n"))).alias("vector"))
+    return toks.select("email_id", F.size("tokens").alias("n_tokens")).join(means, "email_id", "left").select(
+        "email_id", F.coalesce("vector", F.array_repeat(F.lit(0.0), size)).alias("vector"), "n_tokens")
