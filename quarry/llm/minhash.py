@@ -133,7 +133,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, reg
 
     The class id is the smallest ``doc_id`` of the class. Equal texts, empty
     ones included, are of one class; a document with null text is alone in its
-    own. Repeated rows stay repeated. With 16 bands of 4 registers, a pair at
+    own. Repeated rows stay repeated. Texts are told apart by their content, so
+    different ones may share a ``doc_id``, and each row gets the class of its own
+    text; a class without any ``doc_id`` has none either. With 16 bands of 4 registers, a pair at
     0.8 is missed with a probability of 0.0002, a more similar one less often,
     however often either text repeats a passage.
     """
@@ -149,8 +151,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, reg
     signed = docs.select("doc_id", F.md5("text").alias("copy"), "text").mapInPandas(
         sign, "doc_id bigint, copy string, bands array<bigint>").checkpoint()
     texts = signed.filter("copy is not null").groupBy("copy").agg(
-        F.min("doc_id").alias("text_id"), F.any_value("bands").alias("bands"))
-    banded = texts.select(F.col("text_id").alias("id"), F.explode("bands").alias("band"))
+        F.min("doc_id").alias("first"), F.any_value("bands").alias("bands")).withColumn(
+        "id", F.monotonically_increasing_id()).checkpoint()
+    banded = texts.select("id", F.explode("bands").alias("band"))
     heads = banded.groupBy("band").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     banded = banded.join(heads, "band").select("band", "id", "a").checkpoint()
     members = banded.select("id").distinct()
@@ -165,8 +168,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, reg
                 yield pd.DataFrame({"id": part["id"], "items": [x.tobytes() for x in found],
                                     "size": [len(x) for x in found], "bitmap": [parity_bitmap(x) for x in found]})
 
-    items = docs.select(F.col("doc_id").alias("id"), "text").join(members, "id", "left_semi").dropDuplicates(
-        ["id"]).mapInPandas(sets, "id bigint, items binary, size int, bitmap array<bigint>").checkpoint()
+    chosen = texts.select("id", "first", F.col("copy").alias("wanted")).join(members, "id")
+    one_each = F.col("doc_id").eqNullSafe(F.col("first")) & (F.md5("text") == F.col("wanted"))
+    items = docs.select("doc_id", "text").join(chosen, one_each).select("id", "text").dropDuplicates(["id"]).mapInPandas(sets, "id bigint, items binary, size int, bitmap array<bigint>").checkpoint()
 
     def linked(pairs: DataFrame) -> DataFrame:
         def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -206,7 +210,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, reg
     more = linked(missing).checkpoint()
     if not more.isEmpty():
         classes = connected_components(members, links.unionByName(more))
-    names = texts.select("copy", F.col("text_id").alias("id")).join(classes, "id", "left").select(
-        "copy", F.coalesce("component", "id").alias("class_id"))
+    firsts = texts.select("copy", "id", "first")
+    lowest = classes.join(firsts, "id").groupBy("component").agg(F.min("first").alias("class_id"))
+    names = firsts.join(classes.join(lowest, "component").select("id", "class_id"), "id", "left").select(
+        "copy", F.coalesce("class_id", "first").alias("class_id"))
     return signed.select("doc_id", "copy").join(names, "copy", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))

@@ -54,6 +54,14 @@ def test_a_passage_repeated_within_one_text_hides_no_link(spark):
     assert dict(near_duplicates(docs).collect()) == {i: i - i % 2 for i in range(40)}
 
 
+def test_near_copies_of_texts_that_share_an_id_are_linked(spark):
+    first, second, third = ([f"{name}{i}" for i in range(80)] for name in "abc")
+    rows = [(5, first), (5, second), (3, [*second, "end"]), (None, [*first, "end"]), (None, third), (7, [*third, "end"]), (5, first)]
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in rows] + [(9, None), (None, "alone")], "doc_id long, text string")
+    got = sorted((tuple(r) for r in near_duplicates(docs).collect()), key=str)
+    assert got == sorted([(5, 5), (5, 5), (None, 5), (5, 3), (3, 3), (None, 7), (7, 7), (9, 9), (None, None)], key=str)
+
+
 def test_later_copies_of_lines_go(spark):
     long, short = [" ".join(words(12)) for _ in range(8)], [" ".join(words(3)) for _ in range(9)]
     docs = {1: [long[0], short[0], long[1]], 2: [long[2], " " + long[0] + " ", short[0]], 3: short, 4: [long[3], *short, long[3]],
