@@ -151,7 +151,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8, reg
     signed = docs.select("doc_id", F.md5("text").alias("copy"), "text").mapInPandas(
         sign, "doc_id bigint, copy string, bands array<bigint>").checkpoint()
     texts = signed.filter("copy is not null").groupBy("copy").agg(
-        F.min("doc_id").alias("first"), F.any_value("bands").alias("bands")).withColumn(
+        F.min("doc_id").alias("first"), F.any_value("bands").alias("bands"))
+    # Ids follow doc_id, so a band is held against its earliest document, most often the one that others were made from.
+    texts = texts.repartitionByRange("first", "copy").sortWithinPartitions("first", "copy").withColumn(
         "id", F.monotonically_increasing_id()).checkpoint()
     banded = texts.select("id", F.explode("bands").alias("band"))
     heads = banded.groupBy("band").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("n")).filter("n > 1")
