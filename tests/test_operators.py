@@ -13,7 +13,7 @@ from quarry.functions.porter import stem
 from quarry.operators.graph import connected_components, pagerank, shortest_paths
 from quarry.operators.kmeans import assign_clusters, fit_kmeans
 from quarry.operators.ranking import distributed_row_number, distributed_running_sum
-from quarry.operators.similarity import blocked_cooccurrence_top_k, blocked_top_k
+from quarry.operators.similarity import _best_k, _block_count, blocked_cooccurrence_top_k, blocked_top_k
 from quarry.operators.stats import exact_quantiles, pairwise_correlation, unpivot_values
 from quarry.plans.detection import _nms_image
 from quarry.plans.workflow import patch_document
@@ -89,6 +89,24 @@ def test_cooccurrence_neighbours(spark):
             assert got[(u, rank)] == (v, float(s))
 
 
+def test_blocks_grow_with_the_table_until_a_task_is_full():
+    assert _block_count(0, 0, 4000) == 1
+    assert _block_count(9_000, 16, 4000) == 3
+    assert _block_count(900_000, 16, 4000) == _block_count(5_400_000, 16, 4000) == 16
+    assert _block_count(900_000, 1024, 4000) > 16
+
+
+def test_best_k_of_rough_scores():
+    rng = np.random.default_rng(8)
+    right = rng.normal(size=(7, 9000)).round(2)  # with ties
+    rough, ids = right + rng.uniform(-0.01, 0.01, right.shape), rng.permutation(9000)
+    rough[3, 5:] = np.nan
+    row, col, score = _best_k(rough, ids, 6, False, np.full(7, 0.03), lambda r, c: right[r, c])
+    for r in range(7):
+        want = sorted((-right[r, c], ids[c]) for c in range(5 if r == 3 else 9000))[:6]
+        assert [(-s, ids[c]) for s, c in zip(score[row == r], col[row == r])] == want
+
+
 def test_kmeans_fixed_point(spark):
     rng = np.random.default_rng(4)
     pts = np.concatenate([rng.normal(loc=c, size=(40, 2)) for c in [(0, 0), (5, 5), (0, 6)]])
