@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from quarry.functions.chunking import split_text
 from quarry.functions.porter import stem
 from quarry.operators.graph import connected_components, pagerank, shortest_paths
-from quarry.operators.kmeans import assign_clusters, fit_kmeans
+from quarry.operators.kmeans import _nearest_np, assign_clusters, fit_kmeans
 from quarry.operators.ranking import distributed_row_number, distributed_running_sum
 from quarry.operators.similarity import _best_k, _block_count, blocked_cooccurrence_top_k, blocked_top_k
 from quarry.operators.stats import exact_quantiles, pairwise_correlation, unpivot_values
 from quarry.plans.detection import _nms_image
 from quarry.plans.workflow import patch_document
+from quarry.session import right_sized
 
 
 def test_exact_quantiles_match_numpy(spark):
@@ -107,6 +108,24 @@ def test_best_k_of_rough_scores():
         assert [(-s, ids[c]) for s, c in zip(score[row == r], col[row == r])] == want
 
 
+def test_wide_rows_are_dealt_evenly(spark):
+    rows = spark.range(0, 100, 1, 8).filter("id < 50")  # in four of eight partitions
+    sized = right_sized(rows, 10)
+    counts = sized.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+    assert len(counts) == 5 and sum(counts) == 50 and max(counts) < 20
+    sized.unpersist()
+
+
+def test_nearest_centre_is_exact_and_the_first_of_equals():
+    rng = np.random.default_rng(6)
+    x = rng.integers(-3, 4, size=(3000, 4)) + 1e6  # many ties, and far from the origin
+    centres = rng.integers(-3, 4, size=(40, 4)) + 1e6
+    distance = ((x[:, None] - centres) ** 2).sum(-1)
+    idx, d2 = _nearest_np(x, centres)
+    assert (idx == distance.argmin(axis=1)).all() and (d2 == distance.min(axis=1)).all()
+    assert len(_nearest_np(np.zeros((0, 0)), centres)[0]) == 0
+
+
 def test_kmeans_fixed_point(spark):
     rng = np.random.default_rng(4)
     pts = np.concatenate([rng.normal(loc=c, size=(40, 2)) for c in [(0, 0), (5, 5), (0, 6)]])
