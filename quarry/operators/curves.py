@@ -22,9 +22,12 @@ def ridge_fit(x: np.ndarray, y: np.ndarray, penalty: float) -> np.ndarray:
 def lasso_weights(x: np.ndarray, y: np.ndarray, penalty: float, tolerance: float = 1e-4) -> np.ndarray:
     """Weights that minimise ``|y - xw|^2 / 2n + penalty * |w|_1`` for centred ``x`` and ``y``.
 
-    Coordinate descent, with a step to the exact optimum of the present signs now
-    and then, until the duality gap shows that the cost is within ``tolerance`` of
-    the minimum.
+    The column that would lower the cost most joins the ones in use, which then
+    move to the exact optimum of their signs; a weight that reaches 0 on the way
+    leaves (feature-sign search, Lee et al., 2006). So a fit takes about as many
+    small equation systems as it has columns, however alike these are. Rounds of
+    coordinate descent help where rounding stops that search. It ends when the
+    duality gap shows that the cost is within ``tolerance`` of the minimum.
     """
     n = len(y)
     gram, target = x.T @ x / n, x.T @ y / n
@@ -37,23 +40,39 @@ def lasso_weights(x: np.ndarray, y: np.ndarray, penalty: float, tolerance: float
         scaled = rest * min(1.0, penalty / steepest) if steepest else rest
         return cost, cost - (y @ y - (y - scaled) @ (y - scaled)) / (2 * n)
 
+    def search(w: np.ndarray) -> np.ndarray:
+        signs, slope = np.sign(w), target - gram @ w
+        new = np.where(signs == 0, np.abs(slope), 0).argmax()
+        if signs[new] == 0 and abs(slope[new]) > penalty:
+            signs[new] = np.sign(slope[new])
+        while (used := np.flatnonzero(signs)).size:
+            exact, part, pull = np.zeros_like(w), gram[np.ix_(used, used)], target[used] - penalty * signs[used]
+            exact[used] = np.linalg.lstsq(part, pull, rcond=1e-12)[0]
+            rest = pull - part @ exact[used]
+            if np.abs(rest).max() > 1e-6 * penalty:  # columns that depend on each other: the cost falls along this way to the next 0
+                exact[used] = w[used] + rest * (1e3 * (1 + np.abs(w).max()) / np.abs(rest).max())
+            crossed = used[exact[used] * signs[used] <= 0]
+            if not crossed.size:
+                return exact
+            share = w[crossed] / np.where(w[crossed] == exact[crossed], 1, w[crossed] - exact[crossed])
+            w = w + share.min() * (exact - w)
+            gone = crossed[share == share.min()]
+            w[gone] = signs[gone] = 0
+        return w
+
+    cost, left = gap(w)
     for _ in range(10_000):
-        for _ in range(50):
-            for j in np.flatnonzero(np.diag(gram) > 1e-15):
-                step = target[j] - gram[j] @ w + gram[j, j] * w[j]
-                w[j] = np.sign(step) * max(abs(step) - penalty, 0.0) / gram[j, j]
-        used = np.flatnonzero(w)
-        exact = np.zeros_like(w)
-        if len(used):
-            exact[used] = np.linalg.lstsq(gram[np.ix_(used, used)], target[used] - penalty * np.sign(w[used]), rcond=None)[0]
-            crossed = exact[used] * w[used] < 0  # stop where the first weight reaches 0
-            if crossed.any():
-                move = exact - w
-                exact = w + move * np.min(-w[used][crossed] / move[used][crossed])
-        w = min(w, exact, key=lambda v: gap(v)[0])
-        cost, left = gap(w)
         if left <= tolerance * cost or cost == 0:
             return w
+        found = search(w)
+        if not gap(found)[0] < cost:
+            found = w.copy()
+            for _ in range(50):
+                for j in np.flatnonzero(np.diag(gram) > 1e-15):
+                    step = target[j] - gram[j] @ found + gram[j, j] * found[j]
+                    found[j] = np.sign(step) * max(abs(step) - penalty, 0.0) / gram[j, j]
+        w = found
+        cost, left = gap(w)
     raise RuntimeError("the lasso fit did not converge")
 
 

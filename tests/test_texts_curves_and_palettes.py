@@ -1,6 +1,7 @@
 """Slot values, typed dates, token sequences, seasonal curves and palettes against plain Python."""
 
 import datetime as dt
+import time
 from collections import Counter
 
 import numpy as np
@@ -135,6 +136,17 @@ def test_seasonal_curves(spark, data_root):
     assert not got.duplicated(["station", "day"]).any() and got.notna().all().all()
 
 
+def test_lasso_is_quick_for_bumps_that_are_much_alike():
+    rng, begun = np.random.default_rng(4), time.process_time()
+    for days in (2, 5, 40, 1500, *[365] * 60):
+        x = gaussian_basis(np.sort(rng.choice(2 * days, days, replace=False)).astype(float), 30)
+        y = 10 * np.sin(np.arange(days) / 58) + rng.normal(size=days)
+        x, y = x - x.mean(axis=0), y - y.mean()
+        slope = x.T @ (y - x @ (w := lasso_weights(x, y, 0.001, 1e-6))) / days
+        assert np.abs(slope).max() < 0.00105 and (np.abs(slope[w != 0]) > 0.00095).all()
+    assert time.process_time() - begun < 5
+
+
 def test_palettes(spark, data_root):
     rng = np.random.default_rng(1)
     for n, colours in ((400, 256), (50, 3), (900, 20), (1, 5)):
