@@ -54,3 +54,12 @@ def test_bias_removal(spark):
         assert got[i]["bias"] is None if i == 11 else abs(got[i]["bias"] - v @ g / np.linalg.norm(v) / np.linalg.norm(g)) < 1e-9
     same = remove_bias(vectors, spark.createDataFrame([], "first long, second long"), "id", "v").collect()
     assert all(r["bias"] is None and np.array_equal(r["v"], table[r["id"]]) for r in same)
+
+
+def test_texts_are_shuffled_once_for_a_small_lexicon(spark):
+    docs = spark.createDataFrame([(i % 5, "The boat was sailing home") for i in range(40)], "doc_id long, text string")
+    lexicon = spark.createDataFrame([("the", None, None), ("was", None, None), ("sailing", "sail", "V")], "word string, lemma string, tag string")
+    terms = base_words(docs, lexicon)
+    assert terms._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {(r["doc_id"], r["lemma"], r["tag"], r["n"]) for r in terms.collect()} == {
+        (i, *w, 8) for i in range(5) for w in (("boat", "N"), ("sail", "V"), ("home", "N"))}
