@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.batches import column_pieces
+
 
 def pooled_responses(picture: np.ndarray, kernel: np.ndarray, pool: int = 2) -> np.ndarray:
     """The greatest response to ``kernel`` in each square of ``pool`` x ``pool`` pixels; 0 lies around the picture.
@@ -48,7 +50,7 @@ def filter_features(pictures: DataFrame, kernels: Mapping[str, np.ndarray], pool
 # Noise
 
 
-def surroundings(picture: np.ndarray, reach: int, rows: int = 50_000) -> Iterator[np.ndarray]:
+def surroundings(picture: np.ndarray, reach: int, rows: int = 10_000) -> Iterator[np.ndarray]:
     """The values around each value of a picture in its own channel, and a 1; about ``rows`` at a time, in order.
 
     Pictures are mirrored at their borders.
@@ -97,9 +99,10 @@ def remove_noise(pictures: DataFrame, weights: np.ndarray) -> DataFrame:
     reach = int((len(weights) - 1) ** 0.5) // 2
 
     @F.pandas_udf("array<double>")
-    def restore(noisy: pd.Series, height: pd.Series, width: pd.Series, channels: pd.Series) -> pd.Series:
-        return pd.Series([np.concatenate([x @ weights for x in surroundings(np.reshape(v, shape), reach)])
-                          for v, *shape in zip(noisy, height, width, channels)])
+    def restore(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for batch in column_pieces(batches):
+            yield pd.Series([np.concatenate([x @ weights for x in surroundings(np.reshape(v, shape), reach)])
+                             for v, *shape in zip(*batch)])
 
     return pictures.withColumn("denoised", restore("noisy", "height", "width", "channels"))
 
