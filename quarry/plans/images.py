@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.batches import pieces
 from quarry.functions.hashing import md5_bucket
 from quarry.functions.vectors import argmax
 from quarry.operators.discriminant import discriminant_axes, group_sums
@@ -29,7 +30,7 @@ def complete() -> Column:
 def image_palette_compress(spark: SparkSession, base: str, size: int = 16) -> DataFrame:
     """Every complete picture as a palette of ``size`` colours and one number per pixel."""
     def compress(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in pieces(batches):
             found = [palette(np.reshape(pixels, (-1, channels)), size) for pixels, channels in zip(batch["pixels"], batch["channels"])]
             yield pd.DataFrame({"picture_id": batch["picture_id"], "palette": [c.tolist() for c, _, _ in found],
                                 "codes": [codes.astype(np.int32) for _, codes, _ in found], "mse": [mse for *_, mse in found]})
