@@ -46,6 +46,23 @@ def winnow(text: Column, gram: int = 8, window: int = 16) -> Column:
         lambda kept, step: F.zip_with(kept, F.slice(kept, step + 1, F.size(kept)), lambda x, y: F.least(x, y)), choose)
 
 
+def with_edited_fingerprint(docs: DataFrame, out: str, text: str, same: str, fingerprint: str, gram: int = 8,
+                            window: int = 16) -> DataFrame:
+    """Add ``out``, the fingerprint of ``text``, an edited copy of a text whose ``fingerprint`` is known.
+
+    ``same`` names the number of characters before the first change. Windows
+    that end before it choose what they chose before the edit. So only the last of them
+    and what follows is hashed again; the result is that of :func:`winnow` for the whole copy.
+    """
+    reach = gram + window - 1  # characters of a window
+    rest = docs.withColumn("__from", F.greatest(F.col(same) - reach, F.lit(0)).cast("int"))
+    rest = rest.withColumn(out, winnow(F.substring(F.col(text), F.col("__from") + 1, F.length(text)), gram, window))
+    # Choices never move back from one window to the next, so those before the first new one are the earlier windows'.
+    met = F.array_position(fingerprint, F.get(F.col(out), F.lit(0)) - F.col("__from")).cast("int")
+    earlier = F.when(F.col(same) >= reach, F.slice(fingerprint, F.lit(1), met - 1)).otherwise(F.array().cast("array<bigint>"))
+    return rest.withColumn(out, F.concat(earlier, F.transform(out, lambda x: x - F.col("__from")))).drop("__from")
+
+
 def fingerprint_hashes(fingerprint: Column) -> Column:
     """The distinct hashes of a fingerprint, without positions."""
     return F.array_distinct(F.transform(fingerprint, lambda x: F.shiftright(x, 32)))

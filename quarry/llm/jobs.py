@@ -9,7 +9,7 @@ from quarry.llm.alignment import align_tokenizers
 from quarry.llm.curve_neighbours import nearest_neighbours
 from quarry.llm.exact_dedup import group_equal_texts
 from quarry.llm.fill_in_middle import fill_in_middle, original_text
-from quarry.llm.fingerprints import fingerprint_hashes, fingerprint_text, likeness, winnow, with_next
+from quarry.llm.fingerprints import fingerprint_hashes, fingerprint_text, likeness, winnow, with_edited_fingerprint, with_next
 from quarry.llm.html_text import extract_text
 from quarry.llm.language_id import fit_languages, predict_languages
 from quarry.llm.line_dedup import drop_repeated_lines
@@ -39,8 +39,9 @@ def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
     n = F.length("text")
     changed = F.floor(n / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - changed), F.substring("next_text", F.lit(1), changed))
-    marked = docs.select("doc_id", n.cast("bigint").alias("n_chars"), edited.alias("edited"), "own", "next_own").withColumn(
-        "other", winnow(F.col("edited")))
+    marked = docs.select("doc_id", n.cast("bigint").alias("n_chars"), edited.alias("edited"), "own", "next_own",
+                         (n - changed).alias("same"))
+    marked = with_edited_fingerprint(marked, "other", "edited", "same", "own")
     hashed = marked.withColumns({f"{c}_hashes": fingerprint_hashes(F.col(c)) for c in ("own", "other", "next_own")})
     return hashed.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
                          fingerprint_text(F.col("own")).alias("fingerprint"),

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm.fingerprints import fingerprint_hashes, likeness, winnow, with_next
+from quarry.llm.fingerprints import fingerprint_hashes, likeness, winnow, with_edited_fingerprint, with_next
 from quarry.llm.mixing import mix_sources, mixed_documents
 from quarry.llm.packing import pack_documents, pack_pieces, pattern_slots, shortest_pack_first
 
@@ -37,6 +37,23 @@ def test_winnowing_keeps_rightmost_window_minima(spark, gram, window):
         assert [x >> 32 for x in got[i]] == [hashes[j] for j in want]
 
 
+@pytest.mark.parametrize("gram,window", [(8, 16), (3, 5), (4, 1)])
+def test_edited_copies_are_hashed_from_the_change_on(spark, gram, window):
+    rng = random.Random(4)
+    rows = []
+    for i in range(300):
+        text = "".join(rng.choice("ab\U0001f600" if i % 3 else "a") for _ in range(rng.randint(0, 90)))
+        same = rng.randint(0, len(text))
+        rows.append((text, text[:same] + "".join(rng.choice("abc") for _ in range(rng.choice([0, 3, 40]))), same))
+    df = spark.createDataFrame(rows, "text string, copy string, same int").withColumn("own", winnow(F.col("text"), gram, window))
+    both = with_edited_fingerprint(df, "got", "copy", "same", "own", gram, window).withColumn("want", winnow(F.col("copy"), gram, window))
+    assert both.filter("got is null or got != want").isEmpty() and both.count() == 300
+    # what lies before the last unchanged window is taken from the known fingerprint, not hashed
+    known = spark.createDataFrame([("x" * 50 + "abcdefgh" * 9, 122)], "copy string, same int").withColumn(
+        "own", F.concat(F.array(F.lit(-1).cast("bigint")), winnow(F.col("copy"), gram, window)))
+    assert with_edited_fingerprint(known, "got", "copy", "same", "own", gram, window).first()["got"][0] == -1
+
+
 def test_likeness_and_successors(spark):
     df = spark.createDataFrame([(30, "c" * 50), (10, "a"), (20, None), (25, "")], "doc_id long, text string")
     got = {r["doc_id"]: r["next_text"] for r in with_next(df, ["text"], parts=3).collect()}
