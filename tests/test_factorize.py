@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from quarry.operators import factorize as factors
 from quarry.operators.factorize import factorize
 from quarry.plans.movies import centered, movie_recommendations, ratings
 
@@ -29,6 +30,22 @@ def test_cost_falls_to_an_optimum(spark, tmp_path):
         assert np.allclose(own, np.linalg.solve(x.T @ x + 0.5 * np.eye(3), x.T @ y), atol=1e-9)
 
 
+def test_values_are_not_sent_again_in_each_round(spark, tmp_path, monkeypatch):
+    plans, solve = {}, factors._solve
+
+    def watched(cells, own, *rest):
+        found = solve(cells, own, *rest)
+        # the plan of the stored values follows their name
+        plans[own] = found._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+        return found
+
+    monkeypatch.setattr(factors, "_solve", watched)
+    cells = spark.range(400).selectExpr("id % 40 AS u", "id div 20 AS m", "cast(id % 5 AS double) AS v").cache()
+    factorize(cells, "u", "m", "v", str(tmp_path / "f"), rank=2)
+    assert "Exchange" not in plans["u"]
+    assert plans["m"].count("Exchange") == 1 and "Exchange hashpartitioning(m" in plans["m"]
+
+
 def test_recommendation_factors_cost_no_more_than_none(spark, data_root, tmp_path):
     out, base = str(tmp_path / "movies"), f"{data_root}/sf0.001"
     assert movie_recommendations(spark, base, out=out).groupBy("user_id").count().filter("count > 10").isEmpty()

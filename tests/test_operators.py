@@ -244,3 +244,17 @@ def test_components_of_a_long_chain(spark):
     chain = spark.range(1, n).select((F.col("id") * 7919 % n).alias("src"), ((F.col("id") + 1) * 7919 % n).alias("dst"))
     got = connected_components(spark.range(n + 2).select("id"), chain).groupBy("component").count().collect()
     assert sorted(r["count"] for r in got) == [1, 1, n]
+
+
+def test_all_blocks_meet_in_many_partitions(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        v = spark.range(100).select("id", F.array(F.col("id").cast("double"), F.lit(1.0)).alias("v"))
+        near = blocked_top_k(v, "id", "v", v, "id", "v", 3, metric="dot", exclude_self=False, block_size=20).collect()
+        assert {(r["query_id"], r["rank"], r["cand_id"]) for r in near if r["query_id"]} == {
+            (q, k, 100 - k) for q in range(1, 100) for k in (1, 2, 3)}
+        seen = spark.range(100).select(F.col("id").alias("u"), F.explode(F.sequence(F.lit(0), F.col("id") % 7)).alias("i"))
+        alike = blocked_cooccurrence_top_k(seen, "u", "i", seen.select("u").distinct(), 3, block_size=20)
+        assert alike.count() == 300
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
