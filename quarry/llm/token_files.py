@@ -31,7 +31,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.tokens import encoder, tokenizer_file
+from quarry.llm.tokens import batch_encoder, tokenizer_file
 
 _SKIPPABLE, _SEEKABLE, _CHECKSUMS = 0x184D2A5E, 0x8F92EAB1, 0x80
 _ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("crc", "<u4")])
@@ -131,16 +131,16 @@ def write_token_files(docs: DataFrame, folder: str, end_id: int = 0, tokenizer:
     path = tokenizer_file(tokenizer)
 
     def write(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, writer, first, docs_, ids_ = encoder(path), None, None, 0, 0
+        encode, writer, first, docs_, ids_ = batch_encoder(path), None, None, 0, 0
         for batch in batches:
-            for doc, text in zip(batch["doc_id"], batch["text"]):
+            for doc, found in zip(batch["doc_id"], encode(batch["text"])):
                 if writer is None:
                     store, base = fs.FileSystem.from_uri(folder)
                     name, first = f"{uuid.uuid4().hex}.tokens.zst", doc
                     store.create_dir(base)
                     out = store.open_output_stream(posixpath.join(base, name), compression=None)
                     writer = TokenFileWriter(out)
-                ids = np.append(encode(text), np.uint32(end_id))
+                ids = np.append(found, np.uint32(end_id))
                 writer.add(doc, ids)
                 docs_, ids_ = docs_ + 1, ids_ + len(ids)
         if writer:

@@ -7,13 +7,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.llm import tokens
 from quarry.llm.curve_neighbours import hilbert_keys, nearest_neighbours
 from quarry.llm.html_text import extract_text, html_text
 from quarry.llm.language_id import fit_languages, predict_languages
 from quarry.llm.line_dedup import drop_repeated_lines, line_fingerprints
 from quarry.llm.minhash import near_duplicates, parity_bitmap
 from quarry.llm.token_files import TokenFileReader, TokenFileWriter, read_token_files, write_token_files
-from quarry.llm.tokens import encoder, tokenizer_file
+from quarry.llm.tokens import batch_encoder, encoder, tokenizer_file
 from quarry.llm.url_filter import block_rates, judge_urls
 from quarry.session import scratch_path
 
@@ -152,6 +153,20 @@ def test_cached_words_give_the_tokenizers_ids():
         assert encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_batches_of_texts_give_each_texts_ids(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(tokens, "_BATCH_BYTES", 500)
+    plain = Tokenizer.from_file(tokenizer_file())
+    plain.encode_special_tokens = True
+    parts = [" ", "\n", "\t", "it's", "it'", "word", "word,", "(word)", "x1.", "é!", "a-b", "_", "...", "'s", "<|endoftext|>", "\u3000"]
+    draw = random.Random(5)
+    texts = [None, "", *("".join(draw.choice(parts) for _ in range(draw.randrange(60))) for _ in range(300)), "", None]
+    found = [ids.tolist() for ids in batch_encoder(tokenizer_file())(texts)]
+    assert found == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert list(batch_encoder(tokenizer_file())([])) == []
+
+
 def test_page_layout(spark):
     page = """<title>no</title><p>one<p>two <b>bold</b><div style="display: none">no</div><ul><li>a<li>b<ol><li>c</ol></ul>
         <table><tr><th>k<th>value<tr><td>long key<td>1</table><script>no</script><pre>x\n  y</pre>&amp; tail<br>end"""
