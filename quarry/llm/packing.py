@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.tokens import encoder, tokenizer_file
+from quarry.llm.tokens import batch_encoder, tokenizer_file
 from quarry.operators.ranking import running_totals
 
 PIECE = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
@@ -101,12 +101,12 @@ def token_pieces(docs: DataFrame, length: int, end_id: int, tokenizer: str | Non
     path = tokenizer_file(tokenizer)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(path)
+        encode = batch_encoder(path)
         columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
         for batch in batches:
             rows = []
-            for doc, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.append(encode(text), np.uint32(end_id)).astype("<u4")
+            for doc, found in zip(batch["doc_id"], encode(batch["text"])):
+                ids = np.append(found, np.uint32(end_id)).astype("<u4")
                 for start in range(0, len(ids), length):
                     piece = ids[start:start + length]
                     rows.append((doc, start, len(piece), zlib.crc32(piece.tobytes()), len(ids)))
