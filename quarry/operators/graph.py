@@ -10,6 +10,7 @@ recomputes at most those iterations.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,6 +59,12 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
                                       "left").select("id", F.coalesce("component", "id").alias("component"))
 
 
+def _mix(sums: list[float | None]) -> tuple[float, float]:
+    """Weights of the last two changes of step and result that leave the smallest change, by least squares."""
+    aa, ab, bb, ar, br = (x or 0.0 for x in sums)
+    return tuple(np.linalg.lstsq(np.array([[aa, ab], [ab, bb]]), np.array([ar, br]), rcond=None)[0].tolist())
+
+
 def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: float = 0.001,
              max_iter: int = 200, num_partitions: int | None = None) -> DataFrame:
     """``(id, rank)``: rank(v) = reset + (1 - reset) * sum over u->v of rank(u) / out(u), scaled to sum to |V|.
@@ -65,11 +72,15 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: fl
     Parallel edges count with their multiplicity; mass of vertices without
     out-edges is not redistributed. Iteration stops when the largest change is
     small enough that the distance to the fixed point is within ``tol``
-    (change * d / (1 - d) <= tol for damping d).
+    (change * d / (1 - d) <= tol for damping d), in two rounds one after the other.
+
+    A round starts from the mix of the last three results whose changes cancel
+    best (Anderson acceleration), which needs less than half of the rounds. The
+    second of the two last rounds starts from the plain result of the first.
 
-    The link table is hash-partitioned by source once and cached, and the rank
-    table keeps the same partitioning by vertex id, so each iteration shuffles
-    only the per-destination partial sums.
+    The link table is hash-partitioned and sorted by source once and cached, and
+    the rank table keeps the same partitioning by vertex id, so each iteration
+    shuffles only the per-destination partial sums.
     """
     w = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult")).persist()
     n = num_partitions or _partitions_for(w.count())
@@ -77,29 +88,37 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: fl
     stop = tol * (1 - d) / d
     out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
     links = w.join(out, "src").select(F.col("src").alias("id"), "dst", (F.col("mult") / F.col("out")).alias("share")) \
-        .repartition(n, "id").persist()
+        .repartition(n, "id").sortWithinPartitions("id").persist()
     ids = vertices.select("id").repartition(n, "id").persist()
-    last, ranks = None, ids.select("id", F.lit(1.0).alias("rank"))
+    none = F.lit(None).cast("double")
+    # of the last two rounds: results y1, y2 and their changes c1, c2
+    last, ranks = None, ids.select("id", F.lit(1.0).alias("rank"), *(none.alias(c) for c in ("y1", "c1", "y2", "c2")))
+    close = False
     for it in range(1, max_iter + 1):
-        contrib = ranks.join(links, "id").groupBy(F.col("dst").alias("id")).agg(
+        contrib = ranks.select("id", "rank").join(links, "id").groupBy(F.col("dst").alias("id")).agg(
             F.sum(F.col("rank") * F.col("share")).alias("s"))
         value = F.lit(reset) + F.lit(d) * F.coalesce(F.col("s"), F.lit(0.0))
-        new = ranks.join(contrib, "id", "left").select("id", value.alias("rank"),
-                                                       F.abs(value - F.col("rank")).alias("delta"))
-        new = _fix(new, it)
-        change = new.agg(F.max("delta")).first()[0] or 0.0
+        new = _fix(ranks.join(contrib, "id", "left").select("id", value.alias("y"), (value - F.col("rank")).alias("c"),
+                                                            "y1", "c1", "y2", "c2"), it)
+        a, b = F.col("c") - F.col("c1"), F.col("c1") - F.col("c2")
+        change, *sums = new.agg(F.max(F.abs("c")), *map(F.sum, (a * a, a * b, b * b, a * F.col("c"), b * F.col("c")))).first()
         if last is not None:
             last.unpersist()
-        last, ranks = new, new.select("id", "rank")
-        if change <= stop:
+        last, was_close, close = new, close, (change or 0.0) <= stop
+        if close and (was_close or not change):
             break
+        first, second = (0.0, 0.0) if close else _mix(sums)
+        rank = F.col("y") - F.coalesce(F.lit(first) * (F.col("y") - F.col("y1")), F.lit(0.0)) - F.coalesce(
+            F.lit(second) * (F.col("y1") - F.col("y2")), F.lit(0.0))
+        ranks = new.select("id", rank.alias("rank"), F.col("y").alias("y1"), F.col("c").alias("c1"), F.col("y1").alias("y2"),
+                           F.col("c1").alias("c2"))
     else:
         raise RuntimeError(f"ranks still change by {change} after {max_iter} rounds; raise max_iter")
-    total = ranks.agg(F.sum("rank"), F.count(F.lit(1))).first()
+    total = last.agg(F.sum("y"), F.count(F.lit(1))).first()
     scale = (total[1] / total[0]) if total[0] else 1.0
     for table in (w, ids, links):
         table.unpersist()
-    return ranks.select("id", (F.col("rank") * F.lit(scale)).alias("rank"))
+    return last.select("id", (F.col("y") * F.lit(scale)).alias("rank"))
 
 
 def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int, weight: str = "weight",

@@ -168,6 +168,17 @@ def test_pagerank_and_paths_small_graph(spark):
         shortest_paths(v, e, 99)
 
 
+def test_pagerank_settles_in_few_rounds(spark):
+    rng = np.random.default_rng(4)
+    src, dst = rng.integers(0, 400, 2400), (400 * rng.random(2400) ** 4).astype(int)  # few with most followers
+    e = spark.createDataFrame(list(zip(src.tolist(), dst.tolist())), "src long, dst long")
+    got = {r["id"]: r["rank"] for r in pagerank(spark.range(400), e, max_iter=35).collect()}
+    out, want = np.bincount(src, minlength=400), np.ones(400)
+    for _ in range(300):
+        want = 0.15 + 0.85 * np.bincount(dst, want[src] / out[src], 400)
+    assert [got[i] for i in range(400)] == pytest.approx((want * 400 / want.sum()).tolist(), abs=1e-3)
+
+
 def test_porter_stems():
     cases = {"caresses": "caress", "ponies": "poni", "agreed": "agre", "hopping": "hop", "filing": "file",
              "happy": "happi", "relational": "relat", "generalizations": "gener", "oscillators": "oscil",
