@@ -16,8 +16,10 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import itertools
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,11 +28,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.tokens import OTHER_SPACE, PIECE, tokenizer_file
+from quarry.llm.tokens import cut_texts, gather, tokenizer_file
 from quarry.session import scratch_path
 
 _KEEP_CHARS, _KEEP = 40, 500_000
 _CHUNK_LINKS = 4_000_000
+#: So many texts, cut into words so many bytes at a time, and so many new words are worked on together.
+_TEXTS, _BATCH_BYTES, _TOGETHER = 500, 1 << 21, 5_000
+_NEW = object()
 _SPACE = "▁"
 
 
@@ -87,7 +92,7 @@ class Aligner:
         if len(a) == len(b) and all(same[x] == y for x, y in zip(a, b)):
             if b"".join([self.a_bytes[x] for x in a]) != whole:
                 return None
-            return (np.array([len(a), len(a), len(a)]).tobytes(), np.array([~x for x in a]).tobytes(),
+            return (array("q", [len(a)] * 3).tobytes(), array("q", [~x for x in a]).tobytes(),
                     ";".join([f"{x}|{y}" for x, y in zip(a, b)]).encode())
         a_bytes, b_bytes = [self.a_bytes[x] for x in a], [self.b_bytes[y] for y in b]
         if b"".join(a_bytes) != whole or b"".join(b_bytes) != whole:
@@ -106,26 +111,36 @@ class Aligner:
                 first_i, first_j = i, j
             end_a += len(a_bytes[i]) if step_a else 0
             end_b += len(b_bytes[j]) if step_b else 0
-        return np.array([len(a), len(b), len(groups)]).tobytes(), np.array(links).tobytes(), ";".join(groups).encode()
-
-    def align(self, text: str | None) -> tuple[np.ndarray, np.ndarray, bytes] | None:
-        """As :meth:`_align`, for a whole text with a space before it; None also for null and empty texts."""
-        if not text:
-            return None
-        text, known = " " + text, self.known
-        units = PIECE.findall(text) if self.by_words and not OTHER_SPACE.search(text) else [text]
-        try:
-            parts = [known[u] for u in units]
-        except KeyError:
-            fresh = {u: self._align(u, a, b) for u, a, b in self._encode([u for u in {*units} if u not in known])}
-            parts = [known[u] if u in known else fresh[u] for u in units]
-            if len(known) < _KEEP:
-                known.update((u, x) for u, x in fresh.items() if len(u) <= _KEEP_CHARS)
-        if None in parts:
-            return None
-        counts, links, groups = zip(*parts)
-        return (np.frombuffer(b"".join(counts), np.int64).reshape(-1, 3).sum(axis=0),
-                np.frombuffer(b"".join(links), np.int64), b";".join(groups))
+        return array("q", [len(a), len(b), len(groups)]).tobytes(), array("q", links).tobytes(), ";".join(groups).encode()
+
+    def _aligned(self, units: list[str]) -> list[tuple[bytes, bytes, bytes] | None]:
+        """Every unit aligned; only those not seen before are encoded."""
+        known, found = self.known, [self.known.get(u, _NEW) for u in units]
+        new = [i for i, x in enumerate(found) if x is _NEW]
+        for at in range(0, len(new), _TOGETHER):
+            some = new[at:at + _TOGETHER]
+            for i, (u, a, b) in zip(some, self._encode([units[i] for i in some])):
+                found[i] = self._align(u, a, b)
+                if len(known) < _KEEP and len(u) <= _KEEP_CHARS:
+                    known[u] = found[i]
+        return found
+
+    def align(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, bytes] | None]:
+        """As :meth:`_align`, for whole texts with a space before each; None also for null and empty texts."""
+        spaced = [" " + t if t else None for t in texts]
+        for units, numbers, begins in cut_texts(spaced, words=self.by_words, size=_BATCH_BYTES):
+            parts = self._aligned(units)
+            kept = np.array([x is not None for x in parts], bool)
+            counts, links, groups = zip(*(x or (bytes(24), b"", b"") for x in parts)) if parts else ((), (), ())
+            counts = np.frombuffer(b"".join(counts), np.int64).reshape(-1, 3)
+            sizes = np.fromiter(map(len, links), np.int64, len(links)) // 8
+            links, at = gather(np.frombuffer(b"".join(links), np.int64), sizes, numbers)
+            for first, last in zip(begins.tolist(), begins[1:].tolist()):
+                own = numbers[first:last]
+                if first == last or not kept[own].all():
+                    yield None
+                else:
+                    yield counts[own].sum(axis=0), links[at[first]:at[last]], b";".join([groups[i] for i in own.tolist()])
 
 
 @functools.lru_cache(maxsize=1)
@@ -176,8 +191,9 @@ def _align_chunks(a_path: str, b_path: str):
                          docs=docs)
 
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if (aligned := tool.align(text.as_py())) is None:
+            some = (batch.column(1).slice(at, _TEXTS).to_pylist() for at in range(0, batch.num_rows, _TEXTS))
+            for doc, aligned in zip(batch.column(0).to_pylist(), itertools.chain.from_iterable(map(tool.align, some))):
+                if aligned is None:
                     rows.append((doc, 0, 0, 0, 0, ""))
                     found.append((np.empty(0, np.int64), np.empty(0, np.int64)))
                 else:

@@ -36,18 +36,19 @@ def tokenizer_file(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def cut_texts(texts: Sequence[str | None], signs: bool = False) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
-    """Texts cut into the pieces of :data:`PIECE`, in batches of about 8 MB.
+def cut_texts(texts: Sequence[str | None], signs: bool = False, words: bool = True,
+              size: int | None = None) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
+    """Texts cut into the pieces of :data:`PIECE`, in batches of about ``size`` bytes (8 MB).
 
     Gives the different pieces of a batch, the number of each piece in order, and
     where each text's pieces begin, with the end of the last. Texts with other
-    white space stay whole; null counts as empty. ``signs`` also cuts between a
+    white space, or all without ``words``, stay whole; null counts as empty. ``signs`` also cuts between a
     letter from A to Z and a sign.
     """
     column = pa.array(texts, pa.large_string(), from_pandas=True).fill_null("")
-    whole = np.array([OTHER_SPACE.search(t) is not None if isinstance(t, str) else False for t in texts], bool)
+    whole = np.array([isinstance(t, str) and not (words and OTHER_SPACE.search(t) is None) for t in texts], bool)
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
-    batch = (offsets[:-1] - offsets[0]) // _BATCH_BYTES
+    batch = (offsets[:-1] - offsets[0]) // (size or _BATCH_BYTES)
     borders = [*np.flatnonzero(np.diff(batch, prepend=-1)), len(column)]
     for first, last in zip(borders, borders[1:]):
         ends = offsets[first:last + 1] - offsets[first]

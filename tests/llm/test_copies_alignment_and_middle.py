@@ -67,6 +67,18 @@ def test_copies_with_shared_and_missing_ids(spark):
     assert group_equal_texts(docs.filter("false")).count() == 0
 
 
+def test_texts_aligned_together_or_alone_are_equal():
+    tool = aligner(tokenizer_file(), piece_file())
+    texts = [None, "", "one two", "two\tone", "one <|endoftext|>\n two", "  ", "one two one two"]
+
+    def plain(found):
+        return found and [x.tolist() for x in found[:2]] + [found[2]]
+
+    together = [plain(x) for x in tool.align(texts)]
+    assert together == [plain(next(tool.align([t]))) for t in texts] and together[:2] == [None, None]
+    assert together[6][0] == [2 * n for n in together[2][0]]
+
+
 def test_alignment(docs, rows):
     tool = aligner(tokenizer_file(), piece_file())
     want, df = {}, Counter()
